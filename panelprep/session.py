@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,14 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, stream checkpoints and lineage cuts below it, so
-    every executor sees the same files. It must be set by the deployment.
+    every executor sees the same files. Without that setting, a folder in
+    the SQL warehouse is used.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    spark.sparkContext.setCheckpointDir(d)
+        # The warehouse folder is the cluster's shared table storage.
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_panelprep"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
@@ -60,3 +64,25 @@ def cut_lineage(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_token(path: str) -> str:
+    """A short stable name for an input folder, to keep jobs over different
+    inputs apart below one shared folder."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def write_run_table(df, name: str, fmt: str = "parquet", **options):
+    """Write ``df`` to a fresh run folder of job ``name`` and read it back.
+
+    Every run writes a new folder, so a stopped run's partial files are never
+    read and nothing earlier is deleted; readers take the folder of a run
+    that finished (Spark's commit protocol writes ``_SUCCESS`` last).
+    """
+    spark = df.sparkSession
+    out = run_dir(spark, name)
+    w = df.write.format(fmt)
+    for k, v in options.items():
+        w = w.option(k, v)
+    w.save(out)
+    return out
