@@ -27,6 +27,7 @@ from panelprep.operators.ordered import plan_segments
 from panelprep.plans import common as cm
 from panelprep.plans.repairs import INCOME_MAX_REL, delayed_payments_masked, restore_emi
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
+from panelprep.session import cut_lineage
 from panelprep.sources.tables import read_panel
 
 QUICK_COLUMNS = [
@@ -141,6 +142,10 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
     d = delayed_payments_masked(d)
     d = ol.mask_iqr_outliers(d, ["Num_Credit_Inquiries"], floor=0)
     d = restore_emi(d)
+    # Each repair joins per-customer statistics back to the rows; cutting the
+    # lineage between stages keeps the plan small and makes a lost executor
+    # recompute one stage, not the whole chain.
+    d = cut_lineage(d)
     d = im.reconcile_pair(d, key, order, "Annual_Income", "Monthly_Inhand_Salary", INCOME_MAX_REL)
     med = gs.wide(gs.median_mad(d, key, ["Interest_Rate", "Amount_invested_monthly", "Monthly_Balance"]),
                   key, ["Interest_Rate", "Amount_invested_monthly", "Monthly_Balance"], ["med"])
@@ -149,9 +154,11 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
         "Amount_invested_monthly": F.coalesce("Amount_invested_monthly", "Amount_invested_monthly__med"),
         "Monthly_Balance": F.coalesce("Monthly_Balance", "Monthly_Balance__med"),
     })
+    d = cut_lineage(d)
     d = im.fill_median_of_modes(d, key, ["Num_of_Delayed_Payment"])
     d = im.fill_mean_of_modes(d, key, ["Changed_Credit_Limit"])
     d = im.fill_group_mode(d, key, ["Payment_of_Min_Amount"], "int")
+    d = cut_lineage(d)
     d = im.mode_or_neighbour_fill(d, key, order, "Payment_Behaviour", segments=seg)
     d = im.rebuild_counter(d, key, order, "Credit_History_Age", segments=seg)
     d = im.fill_forward_backward(d, key, order, FULL_FILLED, segments=seg)

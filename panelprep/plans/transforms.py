@@ -161,4 +161,4 @@ def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFram
 def sample_customers(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 41) -> DataFrame:
     """All rows of n customers chosen by a seeded hash."""
     d = read_panel(spark, data_dir).select("row_id", "Customer_ID", "Month")
-    return rel.sample_entities(d, "Customer_ID", n, seed)
+    return rel.sample_entities(d, "Customer_ID", n, seed).select("row_id", "Customer_ID", "Month")

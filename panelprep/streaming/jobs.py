@@ -42,6 +42,18 @@ def latest_per_id(versions: DataFrame, columns: list[str]) -> DataFrame:
     return versions.groupBy("ID").agg(best).select("ID", "_v.sent_at", *[f"_v.{c}" for c in rest])
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int) -> DataFrame:
+    """A table of the folder as a file stream. A table may be one parquet
+    file or a folder of part files; new files arriving there are picked up."""
+    import os
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if os.path.isdir(path) or "://" in path:
+        return reader.parquet(path)
+    # A single file: stream the folder, keeping only that file's name.
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
 def _run(spark: SparkSession, name: str, data_dir: str, source: DataFrame, transform, files_per_trigger: int):
     base = f"{job_dir(spark, name)}/{path_token(data_dir)}"
     q = (transform(source).writeStream.outputMode("update")
@@ -54,8 +66,7 @@ def _run(spark: SparkSession, name: str, data_dir: str, source: DataFrame, trans
 
 def stream_month_quality(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Panel rows read as a stream; running data-quality counts per month."""
-    src = (spark.readStream.schema(PANEL_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(table_path(data_dir, PANEL)))
+    src = stream_table(spark, data_dir, PANEL, PANEL_SCHEMA, files_per_trigger)
     table = _run(spark, "stream_month_quality", data_dir, src, month_quality, files_per_trigger)
     return read_latest(spark, table, ["Month"], ["Month", *QUALITY_COLUMNS]).select("Month", *QUALITY_COLUMNS)
 
@@ -64,8 +75,7 @@ def stream_resent_latest(spark: SparkSession, data_dir: str, files_per_trigger:
     """Late corrected copies read as a stream; the latest version per ID,
     written to a table as upserts by ID."""
     schema = spark.read.parquet(table_path(data_dir, RESENT)).schema
-    src = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(table_path(data_dir, RESENT)))
+    src = stream_table(spark, data_dir, RESENT, schema, files_per_trigger)
     table = _run(spark, "stream_resent_latest", data_dir, src,
                  lambda d: latest_per_id(d, RESENT_COLUMNS), files_per_trigger)
     return read_latest(spark, table, ["ID"], RESENT_COLUMNS).select(*RESENT_COLUMNS)
