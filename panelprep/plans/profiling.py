@@ -11,6 +11,7 @@ from panelprep.operators import groupstats as gs
 from panelprep.operators import profile as pf
 from panelprep.operators.relational import smallest_distinct as _smallest_distinct
 from panelprep.plans import common as cm
+from panelprep.schema import PANEL_COLUMNS
 from panelprep.sources.tables import read_panel
 
 NUMERIC_COLUMNS = [
@@ -245,3 +246,150 @@ def class_income_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.groupBy("Credit_Score").agg(F.count(F.lit(1)).alias("n_rows"),
                                          F.avg("Annual_Income").alias("mean_income"),
                                          F.avg("ratio").alias("mean_income_to_salary"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# some of the profiles return; the tests compare the jobs with it.
+
+def _long_sql(cols: list[str], source: str = "credit_months", cast: str | None = None) -> str:
+    """Rows ``(column_name, value)`` of the given columns, nulls kept."""
+    def v(c):
+        return f"{c}::{cast}" if cast else c
+    return "\nUNION ALL\n".join(f"SELECT '{c}' AS column_name, {v(c)} AS value FROM {source}" for c in cols)
+
+
+# The panel with NaN read as null in its double columns.
+_NAN_AS_NULL = """
+SELECT * REPLACE (
+  CASE WHEN isnan(Monthly_Inhand_Salary) THEN NULL ELSE Monthly_Inhand_Salary END AS Monthly_Inhand_Salary,
+  CASE WHEN isnan(Num_Credit_Inquiries) THEN NULL ELSE Num_Credit_Inquiries END AS Num_Credit_Inquiries,
+  CASE WHEN isnan(Credit_Utilization_Ratio) THEN NULL ELSE Credit_Utilization_Ratio END AS Credit_Utilization_Ratio,
+  CASE WHEN isnan(Total_EMI_per_month) THEN NULL ELSE Total_EMI_per_month END AS Total_EMI_per_month)
+FROM credit_months
+"""
+
+NULL_COUNTS_SQL = f"""
+WITH p AS ({_NAN_AS_NULL})
+SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS nulls
+FROM ({_long_sql(PANEL_COLUMNS, "p", "VARCHAR")})
+GROUP BY column_name
+"""
+
+DUPLICATE_COUNT_SQL = """
+SELECT count(*) AS n_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM credit_months)) AS n_distinct,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM credit_months)) AS n_duplicates
+FROM credit_months
+"""
+
+CONTAINS_AUDIT_SQL = """
+SELECT contains(Customer_ID, 'CUS_0x') AS "contains", count(*) AS n_rows
+FROM credit_months GROUP BY 1
+"""
+
+MONTHS_PER_CUSTOMER_SQL = """
+SELECT Customer_ID, count(*) AS n_rows, count(DISTINCT Month) AS n_months
+FROM credit_months GROUP BY Customer_ID
+"""
+
+OBSERVED_VALUES_PER_CUSTOMER_SQL = """
+SELECT Customer_ID, 'Monthly_Inhand_Salary' AS column_name,
+       count(*) FILTER (WHERE Monthly_Inhand_Salary IS NOT NULL AND NOT isnan(Monthly_Inhand_Salary)) AS n_observed
+FROM credit_months GROUP BY Customer_ID
+UNION ALL
+SELECT Customer_ID, 'Num_of_Delayed_Payment', count(Num_of_Delayed_Payment)
+FROM credit_months GROUP BY Customer_ID
+"""
+
+VALUE_COUNTS_SQL = """
+WITH v AS (
+  SELECT column_name, value, count(*) AS n FROM (
+    UNPIVOT (SELECT Month, Occupation, Credit_Mix, Payment_Behaviour, Credit_Score FROM credit_months)
+    ON COLUMNS(*) INTO NAME column_name VALUE value)
+  GROUP BY ALL)
+SELECT column_name, value, n, n / sum(n) OVER (PARTITION BY column_name) AS share,
+       row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "C")::INTEGER AS rank
+FROM v
+"""
+
+DESCRIBE_CATEGORICAL_SQL = """
+WITH v AS (
+  SELECT column_name, value, count(*) AS n FROM (
+    UNPIVOT (SELECT Month, Occupation, Credit_Mix, Payment_of_Min_Amount, Payment_Behaviour, Credit_Score
+             FROM credit_months)
+    ON COLUMNS(*) INTO NAME column_name VALUE value)
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "C") AS rk FROM v)
+SELECT column_name, sum(n)::BIGINT AS count, count(*) AS n_distinct,
+       max(value) FILTER (WHERE rk = 1) AS top, max(n) FILTER (WHERE rk = 1) AS freq
+FROM r GROUP BY column_name
+"""
+
+NON_DIGIT_VALUES_SQL = """
+SELECT DISTINCT column_name, value FROM (
+  UNPIVOT (SELECT Age, Num_of_Loan, Num_of_Delayed_Payment, Annual_Income, Outstanding_Debt, Amount_invested_monthly
+           FROM credit_months)
+  ON COLUMNS(*) INTO NAME column_name VALUE value)
+WHERE NOT regexp_full_match(value, '[0-9]+')
+"""
+
+DISTINCT_VALUES_SQL = f"""
+SELECT DISTINCT column_name, value FROM (
+  {_long_sql(["Occupation", "Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour"])})
+"""
+
+SMALLEST_DISTINCT_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT column_name, value FROM (
+    {_long_sql(["Num_Bank_Accounts", "Num_Credit_Card", "Interest_Rate"])})),
+r AS (SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY value ASC NULLS LAST)::INTEGER AS rank,
+             value FROM d)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+DESCRIBE_NUMERIC_SQL = """
+WITH v AS (
+  SELECT column_name, value FROM (
+    UNPIVOT (SELECT Monthly_Inhand_Salary, Num_Bank_Accounts::DOUBLE AS Num_Bank_Accounts,
+                    Num_Credit_Card::DOUBLE AS Num_Credit_Card, Interest_Rate::DOUBLE AS Interest_Rate,
+                    Delay_from_due_date::DOUBLE AS Delay_from_due_date, Num_Credit_Inquiries,
+                    Credit_Utilization_Ratio, Total_EMI_per_month FROM credit_months)
+    ON COLUMNS(*) INTO NAME column_name VALUE value)
+  WHERE NOT isnan(value))
+SELECT column_name, count(*) AS count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3,
+       max(value) AS max
+FROM v GROUP BY column_name
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (
+  SELECT column_name, value FROM (
+    UNPIVOT (SELECT Credit_Utilization_Ratio, Monthly_Inhand_Salary FROM credit_months)
+    ON COLUMNS(*) INTO NAME column_name VALUE value)
+  WHERE NOT isnan(value)),
+m AS (SELECT column_name, min(value) AS lo, max(value) AS hi FROM v GROUP BY column_name),
+b AS (SELECT column_name, lo, hi, i::INTEGER AS bin, lo + (hi - lo) * (i - 1) / 20 AS lower,
+             lo + (hi - lo) * i / 20 AS upper FROM m, range(1, 21) t(i)),
+c AS (SELECT v.column_name,
+             CASE WHEN m.hi = m.lo THEN 1 ELSE least(20, 1 + floor((value - m.lo) / ((m.hi - m.lo) / 20)))::INTEGER END
+               AS bin, count(*) AS n
+      FROM v JOIN m USING (column_name) GROUP BY ALL)
+SELECT b.column_name, b.bin, b.lower, b.upper, coalesce(c.n, 0) AS n
+FROM b LEFT JOIN c USING (column_name, bin)
+"""
+
+TABLE_PROFILE_SQL = f"""
+WITH p AS ({_NAN_AS_NULL}),
+c AS (
+  SELECT column_index::INTEGER AS position, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+              ELSE lower(data_type) END AS data_type
+  FROM duckdb_columns() WHERE table_name = 'credit_months'),
+n AS (
+  SELECT column_name, count(value) AS non_null
+  FROM ({_long_sql(PANEL_COLUMNS, "p", "VARCHAR")})
+  GROUP BY column_name)
+SELECT c.position, c.column_name, c.data_type, n.non_null, (SELECT count(*) FROM credit_months) AS n_rows,
+       (SELECT count(*) FROM c)::INTEGER AS n_columns
+FROM c JOIN n USING (column_name)
+"""
