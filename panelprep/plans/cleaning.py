@@ -38,7 +38,8 @@ QUICK_COLUMNS = [
     ("Payment_Behaviour", "string"), ("Monthly_Balance", "double"), ("Credit_Score", "string"),
     ("Income_to_Salary", "double"),
 ]
-QUICK_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in QUICK_COLUMNS])
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType()}
+QUICK_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in QUICK_COLUMNS])
 QUICK_FILLED = ["Occupation", "Annual_Income", "Monthly_Inhand_Salary", "Num_of_Delayed_Payment",
                 "Changed_Credit_Limit", "Credit_Mix", "Outstanding_Debt", "Payment_Behaviour", "Monthly_Balance"]
 
