@@ -260,6 +260,9 @@ def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     from panelprep.functions.arith import safe_divide
     spark = df.sparkSession
     d = df.select(*[_clean(df, c).cast("double").alias(c) for c in cols])
+    # Every row set and rank table reads these columns again: compute them once.
+    from panelprep.session import cut_lineage
+    d = cut_lineage(d)
     nulls = d.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first().asDict()
     nullable = {c for c in cols if nulls[c] > 0}
     by_set: dict[frozenset, list[tuple[str, str]]] = {}

@@ -187,7 +187,8 @@ def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and repeated values per column of the fully
     cleaned panel, plus whole-row repeats, to show what cleaning left."""
-    d = clean_full_frame(read_panel(spark, data_dir)).drop("row_id")
+    # Four profiles read the cleaned rows: materialize them once.
+    d = cut_lineage(clean_full_frame(read_panel(spark, data_dir)).drop("row_id"))
     cols = d.columns
     nulls = pf.null_counts(d, cols)
     distinct = pf.distinct_count(d, cols)
