@@ -80,6 +80,27 @@ def fill_mean_of_modes(df: DataFrame, key: list[str], cols: list[str]) -> DataFr
         *[f"{c}__mean_modes" for c in cols])
 
 
+MODE_RULES = {"min": "min_mode", "mean": "mean_modes", "median_trunc": "median_modes"}
+
+
+def fill_from_modes(df: DataFrame, key: list[str], rules: dict[str, str]) -> DataFrame:
+    """Fill the nulls of several numeric columns from the entity's modes with
+    one histogram and one join; ``rules`` maps column -> ``"min"`` (smallest
+    mode), ``"mean"`` (mean of the tied modes) or ``"median_trunc"`` (median
+    of the tied modes truncated toward zero). Same results as the separate
+    fills, with one shuffle of the rows instead of one per column."""
+    cols = list(rules)
+    fields = sorted({MODE_RULES[r] for r in rules.values()})
+    d = gs.attach(df, _modes(df, key, cols, "double", fields), key)
+    new = {}
+    for c, rule in rules.items():
+        stat = F.col(f"{c}__{MODE_RULES[rule]}")
+        if rule == "median_trunc":
+            stat = stat.cast("int")
+        new[c] = F.coalesce(F.col(c), stat.cast(df.schema[c].dataType))
+    return d.withColumns(new).drop(*[f"{c}__{f}" for c in cols for f in fields])
+
+
 def mode_or_neighbour_fill(df: DataFrame, key: list[str], order: list[str], col: str,
                            only_nulls: bool = False, segments: Segments | None = None) -> DataFrame:
     """With exactly one mode the entity's rows take it (only its nulls with
@@ -144,7 +165,7 @@ def reconcile_pair(df: DataFrame, key: list[str], order: list[str], a: str, b: s
 
 __all__ = [
     "SEG", "fill_forward_backward", "fill_forward_global_backward", "fill_group_median",
-    "fill_group_mode", "fill_mean_of_modes", "fill_median_of_modes", "mode_or_neighbour_fill",
+    "fill_from_modes", "fill_group_mode", "fill_mean_of_modes", "fill_median_of_modes", "mode_or_neighbour_fill",
     "overwrite_group_median", "overwrite_group_mode", "plan_segments", "rebuild_counter",
     "reconcile_pair", "restore_emptied_groups",
 ]

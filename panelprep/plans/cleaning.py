@@ -25,7 +25,7 @@ from panelprep.operators import outliers as ol
 from panelprep.operators import profile as pf
 from panelprep.operators.ordered import plan_segments
 from panelprep.plans import common as cm
-from panelprep.plans.repairs import INCOME_MAX_REL, delayed_payments_masked, restore_emi
+from panelprep.plans.repairs import INCOME_MAX_REL, delayed_payments_masked, restore_emi_scored
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
 from panelprep.session import cut_lineage
 from panelprep.sources.tables import read_panel
@@ -139,10 +139,15 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
         *[s.alias(f"Last_Loan_{i + 1}") for i, s in enumerate(slots)])
     # One plan of the hot customers' segments serves every month-ordered scan.
     seg = plan_segments(d, key, order)
-    d = ol.mask_mad_outliers(d, key, FULL_MAD_RULES)
+    # One set of per-customer medians and MADs scores the three masked
+    # columns and EMI; EMI's masks come after the other columns' masks,
+    # which do not change it.
+    emi = "Total_EMI_per_month"
+    d = ol.median_standardize(d, key, [*FULL_MAD_RULES, emi], suffix="__s")
+    d = ol.apply_score_masks(d, FULL_MAD_RULES, suffix="__s")
     d = delayed_payments_masked(d)
     d = ol.mask_iqr_outliers(d, ["Num_Credit_Inquiries"], floor=0)
-    d = restore_emi(d)
+    d = restore_emi_scored(d, emi + "__s")
     # Each repair joins per-customer statistics back to the rows; cutting the
     # lineage between stages keeps the plan small and makes a lost executor
     # recompute one stage, not the whole chain.
@@ -156,9 +161,8 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
         "Monthly_Balance": F.coalesce("Monthly_Balance", "Monthly_Balance__med"),
     })
     d = cut_lineage(d)
-    d = im.fill_median_of_modes(d, key, ["Num_of_Delayed_Payment"])
-    d = im.fill_mean_of_modes(d, key, ["Changed_Credit_Limit"])
-    d = im.fill_group_mode(d, key, ["Payment_of_Min_Amount"], "int")
+    d = im.fill_from_modes(d, key, {"Num_of_Delayed_Payment": "median_trunc", "Changed_Credit_Limit": "mean",
+                                    "Payment_of_Min_Amount": "min"})
     d = cut_lineage(d)
     d = im.mode_or_neighbour_fill(d, key, order, "Payment_Behaviour", segments=seg)
     d = im.rebuild_counter(d, key, order, "Credit_History_Age", segments=seg)

@@ -171,12 +171,19 @@ def restore_emi(d: DataFrame) -> DataFrame:
     """Mask EMI outliers by score and fence; customers left empty get
     their not-extreme original amounts back."""
     emi = "Total_EMI_per_month"
-    d = d.withColumn("_orig", F.col(emi))
     d = ol.median_standardize(d, KEY, [emi], suffix="_s0")
-    d = d.withColumn(emi, F.when(F.col(emi + "_s0") > EMI_MASK_SCORE, F.lit(None)).otherwise(F.col(emi)))
+    return restore_emi_scored(d, emi + "_s0")
+
+
+def restore_emi_scored(d: DataFrame, score: str) -> DataFrame:
+    """:func:`restore_emi` with the EMI median scores already in column
+    ``score`` (computed together with other columns' scores); drops it."""
+    emi = "Total_EMI_per_month"
+    d = d.withColumn("_orig", F.col(emi))
+    d = d.withColumn(emi, F.when(F.col(score) > EMI_MASK_SCORE, F.lit(None)).otherwise(F.col(emi)))
     d = ol.mask_iqr_outliers(d, [emi])
-    d = im.restore_emptied_groups(d, KEY, emi, "_orig", emi + "_s0", EMI_RESTORE_SCORE)
-    return d.drop("_orig", emi + "_s0")
+    d = im.restore_emptied_groups(d, KEY, emi, "_orig", score, EMI_RESTORE_SCORE)
+    return d.drop("_orig", score)
 
 
 def restore_emptied_groups(spark: SparkSession, data_dir: str) -> DataFrame:

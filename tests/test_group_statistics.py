@@ -132,3 +132,16 @@ def test_rebuild_counter(spark):
     out = {r["rid"]: r["v"] for r in impute.rebuild_counter(df, ["cust"], ["pos"], "v").collect()}
     # A: smallest 4.0 sits at position 4, so positions 1..4 give 1..4.
     assert out == {1: 1.0, 2: 2.0, 3: 3.0, 4: 4.0, 5: None, 6: None, 7: 3.0, 8: 4.0}
+
+
+def test_fill_from_modes_equals_separate_fills(spark):
+    data = [(c, rid, p, v, (None if v is None else v * 2 + 0.5), (None if v is None else int(v) % 3))
+            for c, rid, p, v in rows(6)]
+    df = spark.createDataFrame(data, "cust string, rid long, pos int, a double, b double, c int")
+    combined = impute.fill_from_modes(df, ["cust"], {"a": "median_trunc", "b": "mean", "c": "min"})
+    separate = impute.fill_median_of_modes(df, ["cust"], ["a"])
+    separate = impute.fill_mean_of_modes(separate, ["cust"], ["b"])
+    separate = impute.fill_group_mode(separate, ["cust"], ["c"], "int")
+    cols = df.columns
+    assert sorted(combined.select(*cols).collect()) == sorted(separate.select(*cols).collect())
+    assert combined.schema == df.schema
