@@ -237,7 +237,10 @@ def merge_resent(panel: DataFrame, resent: DataFrame) -> DataFrame:
     one row per ID."""
     cols = [c for c in PANEL_COLUMNS]
     latest = latest_versions(resent, "ID", cols).select(*cols, "sent_at")
-    base = panel.select(*cols).dropDuplicates(["ID"])
+    # Copies sharing an ID collapse to the greatest row, so a rerun keeps the
+    # same one; partial aggregation keeps one candidate per ID and partition.
+    rest = [c for c in cols if c != "ID"]
+    base = panel.groupBy("ID").agg(F.max(F.struct(*rest)).alias("_r")).select("ID", "_r.*").select(*cols)
     # Anti-join then union: no full outer join, so each side streams once.
     kept = base.join(latest.select("ID"), "ID", "left_anti").withColumn("sent_at", F.lit(None).cast("timestamp"))
     return kept.select(*cols, "sent_at").unionByName(latest)
