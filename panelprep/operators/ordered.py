@@ -216,12 +216,17 @@ def global_position(df: DataFrame, order: list[Column | str], name: str = "posit
     numbered within each partition, and shifted by the totals of earlier
     partitions, taken from a table with one row per partition. No step puts
     all rows in one task.
+
+    The partitioned rows are read twice (totals and numbering), and range
+    bounds come from a sample whose rows depend on arrival order, so they are
+    checkpointed once: both reads then see the same partitions.
     """
+    from panelprep.session import cut_lineage
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     wt = F.col(weight) if weight else F.lit(1)
-    d = df.repartitionByRange(n, *cols).withColumn("_rp", F.spark_partition_id())
+    d = cut_lineage(df.repartitionByRange(n, *cols).withColumn("_rp", F.spark_partition_id()))
     counts = d.groupBy("_rp").agg(F.sum(wt).alias("_c"))
     offs = counts.select("_rp", F.coalesce(F.sum("_c").over(
         Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

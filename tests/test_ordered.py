@@ -96,3 +96,31 @@ def test_global_position_is_a_total_order(spark):
     expected = sorted((m, r) for _, m, r, _ in rows)
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
     assert [(m, r) for _, m, r in got] == expected
+
+
+def test_global_position_after_a_shuffle(spark):
+    # Rows arriving from a shuffle come in varying order; positions must
+    # still be exactly 1..n and the split must mark exactly ceil(0.2 n).
+    from pyspark.sql import functions as F
+
+    from panelprep.operators.features import train_test_split
+    df = spark.range(0, 30000, numPartitions=6).select((F.col("id") * 7919 % 30011).alias("k")).distinct()
+    out = global_position(df, ["k"], "position", partitions=7)
+    got = sorted(r["position"] for r in out.collect())
+    assert got == list(range(1, 30001))
+    split = train_test_split(df.select(F.col("k").cast("string").alias("rid")), "rid", 0.2, 42)
+    assert split.where("is_test").count() == 6000
+
+
+def test_split_of_cleaned_rows_is_exact(spark, mid_dir):
+    # The cleaned rows come out of several shuffles; checkpointing the split
+    # recomputes it, and both computations must mark the same number of rows.
+    import math
+
+    from panelprep.operators.features import train_test_split
+    from panelprep.plans.cleaning import clean_quick
+    from panelprep.session import cut_lineage
+    data = clean_quick(spark, mid_dir).distinct()
+    n = data.count()
+    split = cut_lineage(train_test_split(data, "ID", 0.2, 42))
+    assert split.where("is_test").count() == math.ceil(0.2 * n - 1e-9)
