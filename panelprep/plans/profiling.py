@@ -393,3 +393,8 @@ SELECT c.position, c.column_name, c.data_type, n.non_null, (SELECT count(*) FROM
        (SELECT count(*) FROM c)::INTEGER AS n_columns
 FROM c JOIN n USING (column_name)
 """
+
+DISTINCT_COUNT_SQL = f"""
+WITH p AS ({_NAN_AS_NULL})
+{" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct FROM p" for c in PANEL_COLUMNS)}
+"""

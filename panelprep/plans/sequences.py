@@ -87,3 +87,23 @@ def deviation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         q1.alias("q1"), F.col("q")[1].alias("median"), q3.alias("q3"), F.col("max").cast("double").alias("max"),
         (q1 - 1.5 * (q3 - q1)).alias("lower_fence"), (q3 + 1.5 * (q3 - q1)).alias("upper_fence"),
         F.when(F.col(pf.COL) == "score", F.lit(max_mad).cast("double")).alias("max_mad"))
+
+
+# Inquiry changes along each customer's rows in month order (unknown names
+# last), then row id; NaN reads as null.
+_INQUIRY_CHANGES = """
+SELECT row_id, Customer_ID,
+       inq - lag(inq) OVER (PARTITION BY Customer_ID ORDER BY month_no NULLS LAST, row_id) AS change
+FROM (SELECT row_id, Customer_ID,
+             CASE WHEN isnan(Num_Credit_Inquiries) THEN NULL ELSE Num_Credit_Inquiries END AS inq,
+             list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July',
+                            'August', 'September', 'October', 'November', 'December'], Month) AS month_no
+      FROM credit_months)
+"""
+
+MONTH_OVER_MONTH_CHANGE_SQL = _INQUIRY_CHANGES
+
+NET_CHANGE_PER_CUSTOMER_SQL = f"""
+SELECT Customer_ID, coalesce(sum(change), 0)::DOUBLE AS net_change
+FROM ({_INQUIRY_CHANGES}) GROUP BY Customer_ID
+"""

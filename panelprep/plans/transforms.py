@@ -162,3 +162,9 @@ def sample_customers(spark: SparkSession, data_dir: str, n: int = 5, seed: int =
     """All rows of n customers chosen by a seeded hash."""
     d = read_panel(spark, data_dir).select("row_id", "Customer_ID", "Month")
     return rel.sample_entities(d, "Customer_ID", n, seed).select("row_id", "Customer_ID", "Month")
+
+
+ROWS_MISSING_SALARY_SQL = """
+SELECT row_id, ID, Customer_ID, Month FROM credit_months
+WHERE Monthly_Inhand_Salary IS NULL OR isnan(Monthly_Inhand_Salary)
+"""
