@@ -218,12 +218,14 @@ def redact(text: str | None, personal: frozenset[int]) -> str | None:
 
 
 def redact_personal_data(docs: DataFrame, personal: frozenset[int], text: str = "text") -> DataFrame:
-    """``docs`` with personal data replaced in ``text``; other columns are kept."""
+    """``docs`` with personal data replaced in ``text``. ``n_chars`` follows if there
+    is such a column; all others are kept."""
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: redact(t, personal))
 
-    return docs.withColumn(text, cleaned(F.col(text)))
+    docs = docs.withColumn(text, cleaned(F.col(text)))
+    return docs.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
