@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.llm.words import spaced_words
+from panelprep.llm.words import KEY, spaced_words, text_key
 from panelprep.session import cut_lineage
 
 SYMBOLS = "#*$%&|<>"
@@ -141,14 +141,15 @@ def judge_texts(counted: DataFrame, usual: DataFrame, cutoff: float = CUTOFF) ->
 
 
 def count_texts(docs: DataFrame) -> DataFrame:
-    """Counts of all texts without the texts, written once for the passes to come."""
-    return cut_lineage(with_text_counts(docs.select("doc_id", "lang", "source", "text")).drop("text"))
+    """Counts of all texts and their keys without the texts, written once for the passes to come."""
+    return cut_lineage(with_text_counts(docs.select("doc_id", "lang", "source", "text", *text_key())).drop("text"))
 
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with the same columns."""
-    usual = cut_lineage(usual_texts(count_texts(docs)))
-    return judge_texts(with_text_counts(docs.select("*", F.struct("*").alias("_row"))), usual).where("kept").select("_row.*")
+    counted = count_texts(docs)
+    kept = judge_texts(counted, usual_texts(counted)).where("kept").select(*KEY).distinct()
+    return docs.select("*", *text_key()).join(kept, KEY, "left_semi").select(*docs.columns)
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
