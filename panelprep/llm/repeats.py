@@ -30,7 +30,7 @@ from panelprep.session import cut_lineage
 
 LENGTH = 200  # bytes
 SEED = 32
-BLOCK = 1024  # runs of one seed that are compared in one go
+BLOCK = 1 << 14  # runs of one seed compared in one go; about 100 MB while it lasts
 
 _values = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
