@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-MAX_STATES = 300_000  # the transducer starts anew beyond this; results don't depend on it
-MAX_CHUNKS = 800_000  # same for the table of strings already encoded
+MAX_STATES = 250_000  # the transducer starts anew beyond this; results don't depend on it
+MAX_CHUNKS = 600_000  # same for the table of strings already encoded
 LONGEST_KEPT = 48     # longer strings rarely come again
 CLOSED = b""          # marks places in a state where no later token can start
 
@@ -54,7 +54,6 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.longest = max(map(len, ranks))
         self.open_prefixes = {t[:k] for t in ranks for k in range(1, len(t))}
         self.halves: dict[bytes, tuple[bytes, bytes] | None] = {}
         self._reset()
@@ -65,6 +64,7 @@ class MergeTransducer:
         self.states: list[tuple[tuple, bytes]] = [((None,), b"")]
         self.numbers = {self.states[0]: 0}
         self.arcs: dict[int, tuple[int, bytes, bool]] = {}
+        self.pairs: dict[tuple[bytes | None, bytes], bool] = {}
 
     def last_merge(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two parts whose merge makes ``token``; null for one byte, or if
@@ -108,14 +108,24 @@ class MergeTransducer:
         ends, data = self.states[state]
         data += bytes((byte,))
         n = len(data)
-        for start in range(max(0, n - self.longest), n):
-            last = data[start:]
-            if ends[start] is not CLOSED and last in self.ranks and self.may_follow(ends[start], last):
-                break
-        # A later token can start at the end, or where the open bytes begin a longer token.
-        live = [ends[k] if data[k:] in self.open_prefixes else CLOSED for k in range(n)] + [last]
-        first = next(k for k, end in enumerate(live) if end is not CLOSED)
-        new = (tuple(live[first:]), data[first:])
+        live, last = [], None
+        for start, before in enumerate(ends):
+            if before is not CLOSED:
+                token = data[start:]
+                if last is None and token in self.ranks:
+                    fits = self.pairs.get((before, token))
+                    if fits is None:
+                        fits = self.pairs[before, token] = self.may_follow(before, token)
+                    if fits:
+                        last = token
+                # A later token can start where the open bytes begin a longer token, or at the end.
+                if token not in self.open_prefixes:
+                    before = CLOSED
+            if live or before is not CLOSED:
+                live.append(before)
+        live.append(last)
+        first = n + 1 - len(live)
+        new = (tuple(live), data[first:])
         number = self.numbers.setdefault(new, len(self.states))
         if number == len(self.states):
             self.states.append(new)
@@ -160,8 +170,12 @@ class _Chunks(dict):
         self.split = regex.compile(PIECES).findall
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = [i for piece in self.split(chunk) for i in self.transducer.encode(piece.encode())]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        pieces = self.split(chunk)
+        if len(pieces) == 1:
+            ids = self.transducer.encode(chunk.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        else:  # mostly a known word with a punctuation mark
+            packed = b"".join([self[piece] for piece in pieces])
         if len(chunk) <= LONGEST_KEPT:
             if len(self) >= MAX_CHUNKS:
                 self.clear()
