@@ -38,7 +38,8 @@ def anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
     ranked = (items.select("item_id", "_words", F.posexplode("_words").alias("at", "word")).join(counts, "word")
               .groupBy("item_id", "_words").agg(F.sort_array(F.collect_list(F.struct("at", "n", "word"))).alias("_ranked")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("_ranked") - WINDOW + 1, F.lit(1)))
-    by_rarity = F.transform("_ranked", lambda r: F.struct(r.n.alias("n"), r.word.alias("word"), r.at.alias("at")))
+    # Words that the corpus lacks come last: they have no postings, but their neighbours may nearly match.
+    by_rarity = F.transform("_ranked", lambda r: F.struct((r.n == 0).alias("absent"), r.n.alias("n"), r.word.alias("word"), r.at.alias("at")))
     ranked = ranked.withColumn("_ranked", by_rarity)
     rarest = F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice("_ranked", s, F.lit(WINDOW)))))
     return (ranked.select("item_id", "_words", F.explode(rarest).alias("_a"))

@@ -2,10 +2,11 @@
 
 A listed entry is a host and a path that ends with a slash, such as
 ``example.com/de/``. It fits its host and all subdomains, and every path that
-starts with its own; the longest entry that fits decides. The entries a URL could
-match are few and can be written down from the URL alone. A blocked Bloom filter
-of the list drops nearly all of them that aren't listed; a hash join with the list
-then removes the false positives.
+starts with its own; the longest entry that fits decides (of equally long ones, the
+last in alphabetical order). The entries a URL could match are few and can be
+written down from the URL alone. A blocked Bloom filter of the list drops nearly all
+of them that aren't listed; a hash join with the list then removes the false
+positives.
 """
 
 from __future__ import annotations
