@@ -117,7 +117,8 @@ def usual_texts(counted: DataFrame) -> DataFrame:
     sizes = rows.groupBy(*GROUP).count()
     large = sizes.where(F.col("count") >= LEAST_ROWS).select(*GROUP, F.col("_source").alias("_own"))
     key = sizes.join(large, list(GROUP), "left").select(*GROUP, F.coalesce("_own", F.lit("")).alias("_pool"))
-    rows = rows.join(key, list(GROUP)).select("_lang", F.col("_pool").alias("_source"), *(f"_{a}" for a in NAMES))
+    # Every pass below reads these few numbers a text, so they are written once.
+    rows = cut_lineage(rows.join(key, list(GROUP)).select("_lang", F.col("_pool").alias("_source"), *(f"_{a}" for a in NAMES)))
     # Start from the rows nearest to the medians, measured by the granted deviations.
     middle = rows.groupBy(*GROUP).agg(*(F.percentile_approx(f"_{a}", 0.5).alias(f"m_{a}") for a in NAMES))
     near = sum(((F.col(f"_{a}") - F.col(f"m_{a}")) / STATISTICS[a][1]) ** 2 for a in NAMES)
