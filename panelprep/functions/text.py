@@ -35,12 +35,17 @@ def strip_and_cast(c, dtype: str, junk: str = "_") -> Column:
     return strip_chars(c, junk).cast(dtype)
 
 
+def strip_space(c) -> Column:
+    """Remove spaces, tabs and line breaks around the text."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\v"))
+
+
 def coerce_numeric(c, dtype: str = "double") -> Column:
     """Parse a decimal number, or give null when the text is not one.
 
     Surrounding white space is ignored; underscores are not removed.
     """
-    t = F.trim(_col(c))
+    t = strip_space(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
 
 

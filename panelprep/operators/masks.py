@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelprep.functions.text import strip_space
+
 
 def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Remove columns; unknown names fail, repeated names are allowed."""
@@ -76,11 +78,11 @@ def mask_cells(df: DataFrame, masks: DataFrame, row_key: str = "row_id",
     list is reduced to one row per row key before an equi-join, so it may be
     as large as the panel.
     """
-    lookup = {c.lower(): c for c in df.columns if c != row_key}
+    lookup = {c.lower(): c for c in df.columns}
     pairs = []
     for k, v in lookup.items():
         pairs += [F.lit(k), F.lit(v)]
-    target = F.try_element_at(F.create_map(*pairs), F.lower(F.trim(F.col(name_col))))
+    target = F.try_element_at(F.create_map(*pairs), F.lower(strip_space(name_col)))
     per_row = (masks.select(F.col(row_key).alias("_rk"), target.alias("_c"))
                .where(F.col("_c").isNotNull())
                .groupBy("_rk").agg(F.collect_set("_c").alias("_masked")))

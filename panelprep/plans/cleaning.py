@@ -28,6 +28,7 @@ from panelprep.plans import common as cm
 from panelprep.plans.repairs import INCOME_MAX_REL, delayed_payments_masked, restore_emi_scored
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
 from panelprep.session import cut_lineage
+from panelprep.sources.csv_files import read_csv, write_csv
 from panelprep.sources.tables import read_panel
 
 QUICK_COLUMNS = [
@@ -175,9 +176,8 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
 def write_full_csv(df: DataFrame, seed: int = 42) -> str:
     """Write the fully cleaned rows as CSV in a seeded random order."""
     from panelprep.operators.relational import seeded_hash
-    from panelprep.session import write_run_table
     shuffled = df.orderBy(seeded_hash(["row_id", "Customer_ID"], seed), "row_id").drop("row_id")
-    return write_run_table(shuffled, "clean_full", "csv", header="true")
+    return write_csv(shuffled, "clean_full")
 
 
 def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
     d = clean_full_frame(read_panel(spark, data_dir))
     schema = d.drop("row_id").schema
     path = write_full_csv(d)
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return read_csv(spark, path, schema)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +208,6 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quick-cleaned panel as CSV with a header and read it back."""
-    from panelprep.session import write_run_table
     d = clean_quick_frame(read_panel(spark, data_dir))
-    path = write_run_table(d, "export_clean_csv", "csv", header="true", nullValue="", emptyValue='""')
-    return spark.read.schema(QUICK_SCHEMA).option("header", "true").option("nullValue", "").csv(path)
+    path = write_csv(d, "export_clean_csv")
+    return read_csv(spark, path, QUICK_SCHEMA)

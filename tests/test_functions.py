@@ -32,7 +32,7 @@ def test_strip_and_cast_fails_on_text(spark):
 
 
 def test_coerce_numeric(spark):
-    df = one_col(spark, [" 1.5 ", "2e3", "-.5", "7_", "", None, "abc", "1.2.3"])
+    df = one_col(spark, [" 1.5 ", "\t2e3\n", "-.5", "7_", "", None, "abc", "1.2.3"])
     got = [r[0] for r in df.select(coerce_numeric("x")).collect()]
     assert got == [1.5, 2000.0, -0.5, None, None, None, None, None]
 
