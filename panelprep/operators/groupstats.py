@@ -2,9 +2,9 @@
 
 Statistics start from a value histogram ``(key, column, value) -> n``: the
 histogram is built with map-side partial aggregation, so a hot entity is
-reduced to its distinct values before any shuffle. Medians, MADs and modes are
-then computed on the histogram with frequency-weighted exact percentiles, and
-attached to rows with one equi-join on the key (adaptive execution splits a
+reduced to its distinct values before any shuffle. Medians and MADs are then
+found by counting along the sorted histogram, split over tasks, and all
+statistics are attached to rows with one equi-join on the key (adaptive execution splits a
 hot key's partition on the row side).
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelprep.operators.ordered import weighted_quantiles
+
 COL = "column_name"
 VAL = "value"
 N = "n"
@@ -33,32 +35,33 @@ def median_mad(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
     are absent.
     """
     h = value_histogram(df, key, cols)
-    med = h.groupBy(*key, COL).agg(
-        F.percentile(F.col(VAL), F.lit(0.5), F.col(N)).alias("med"),
-        F.sum(N).alias("nv"),
-        (F.count(F.lit(1)) == 1).alias("constant"),
-    )
-    dev = h.join(med.select(*key, COL, "med"), [*key, COL])
-    mad = dev.groupBy(*key, COL).agg(
-        F.percentile(F.abs(F.col(VAL) - F.col("med")), F.lit(0.5), F.col(N)).alias("mad"))
+    med = weighted_quantiles(h, [*key, COL], VAL, N, [0.5]).select(
+        *key, COL, F.col("q")[0].alias("med"), "nv", (F.col("n_values") == 1).alias("constant"))
+    dev = h.join(med.select(*key, COL, "med"), [*key, COL]).select(*key, COL, N, F.abs(F.col(VAL) - F.col("med")).alias("dev"))
+    mad = weighted_quantiles(dev, [*key, COL], "dev", N, [0.5]).select(*key, COL, F.col("q")[0].alias("mad"))
     return med.join(mad, [*key, COL])
 
 
-def mode_summary(df: DataFrame, key: list[str], cols: list[str], dtype: str = "string") -> DataFrame:
+def mode_summary(df: DataFrame, key: list[str], cols: list[str], dtype: str = "string",
+                 median: bool = False) -> DataFrame:
     """Per ``key`` and column, over the values sharing the highest frequency:
-    ``n_modes``, ``min_mode``, ``mean_modes``, ``median_modes``, plus
-    ``top_n`` (that frequency) and ``nv`` (non-null count).
+    ``n_modes``, ``min_mode``, ``mean_modes`` (numbers only), with ``median`` also
+    ``median_modes``, plus ``top_n`` (that frequency) and ``nv`` (non-null count).
     Entities without values are absent.
     """
     h = value_histogram(df, key, cols, dtype)
     top = h.groupBy(*key, COL).agg(F.max(N).alias("top_n"), F.sum(N).alias("nv"))
     modes = h.join(top, [*key, COL]).where(F.col(N) == F.col("top_n"))
-    numeric = dtype != "string"
     aggs = [F.count(F.lit(1)).cast("int").alias("n_modes"), F.min(VAL).alias("min_mode"),
             F.first("top_n").alias("top_n"), F.first("nv").alias("nv")]
-    if numeric:
-        aggs += [F.avg(VAL).alias("mean_modes"), F.median(VAL).alias("median_modes")]
-    return modes.groupBy(*key, COL).agg(*aggs)
+    if dtype != "string":
+        aggs.append(F.avg(VAL).alias("mean_modes"))
+    out = modes.groupBy(*key, COL).agg(*aggs)
+    if not median:
+        return out
+    once = modes.select(*key, COL, VAL, F.lit(1).alias("_once"))
+    middle = weighted_quantiles(once, [*key, COL], VAL, "_once", [0.5])
+    return out.join(middle.select(*key, COL, F.col("q")[0].alias("median_modes")), [*key, COL])
 
 
 def wide(stats: DataFrame, key: list[str], cols: list[str], fields: list[str]) -> DataFrame:

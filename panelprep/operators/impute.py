@@ -1,5 +1,5 @@
 """Imputation. "Fill" changes only nulls; "overwrite" also replaces observed
-values. Order-dependent fills use the segmented scans of
+values. Order-dependent fills use the split scans of
 :mod:`panelprep.operators.ordered`; statistic-based fills use per-entity
 aggregates joined back by key."""
 
@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.operators import groupstats as gs
-from panelprep.operators.ordered import (
-    SEG, Segments, fill_forward_backward, plan_segments, running_position,
-)
+from panelprep.operators.ordered import fill_forward_backward, running_position
 
 
 def fill_forward_global_backward(df: DataFrame, key: list[str], row_order: str, cols: list[str],
@@ -43,7 +41,7 @@ def overwrite_group_median(df: DataFrame, key: list[str], cols: list[str]) -> Da
 
 
 def _modes(df, key, cols, dtype, fields):
-    return gs.wide(gs.mode_summary(df, key, cols, dtype), key, cols, fields)
+    return gs.wide(gs.mode_summary(df, key, cols, dtype, median="median_modes" in fields), key, cols, fields)
 
 
 def overwrite_group_mode(df: DataFrame, keys: list[str], col: str, dtype: str = "double") -> DataFrame:
@@ -102,11 +100,11 @@ def fill_from_modes(df: DataFrame, key: list[str], rules: dict[str, str]) -> Dat
 
 
 def mode_or_neighbour_fill(df: DataFrame, key: list[str], order: list[str], col: str,
-                           only_nulls: bool = False, segments: Segments | None = None) -> DataFrame:
+                           only_nulls: bool = False) -> DataFrame:
     """With exactly one mode the entity's rows take it (only its nulls with
     ``only_nulls``); otherwise nulls are filled from neighbouring rows."""
     d = gs.attach(df, _modes(df, key, [col], "string", ["n_modes", "min_mode"]), key)
-    d = fill_forward_backward(d.withColumn("_orig", F.col(col)), key, order, [col], segments=segments)
+    d = fill_forward_backward(d.withColumn("_orig", F.col(col)), key, order, [col])
     single = F.col(f"{col}__n_modes") == 1
     mode_val = F.col(f"{col}__min_mode")
     if only_nulls:
@@ -116,12 +114,11 @@ def mode_or_neighbour_fill(df: DataFrame, key: list[str], order: list[str], col:
     return d.withColumn(col, new).drop("_orig", f"{col}__n_modes", f"{col}__min_mode")
 
 
-def rebuild_counter(df: DataFrame, key: list[str], order: list[str], col: str,
-                    segments: Segments | None = None) -> DataFrame:
+def rebuild_counter(df: DataFrame, key: list[str], order: list[str], col: str) -> DataFrame:
     """Overwrite with ``m + (pos - p)``: ``pos`` numbers the entity's rows in
     order, ``m`` is its smallest value and ``p`` the first position holding
     it. Entities without values give null."""
-    d = running_position(df, key, order, "_pos", segments=segments)
+    d = running_position(df, key, order, "_pos")
     anchor = (d.where(F.col(col).isNotNull()).groupBy(*key)
               .agg(F.min(F.struct(F.col(col).alias("m"), F.col("_pos").alias("p"))).alias("_a")))
     d = d.join(anchor, key, "left")
@@ -140,7 +137,7 @@ def restore_emptied_groups(df: DataFrame, key: list[str], col: str, original: st
 
 
 def reconcile_pair(df: DataFrame, key: list[str], order: list[str], a: str, b: str,
-                   max_rel: float = 500, segments: Segments | None = None) -> DataFrame:
+                   max_rel: float = 500) -> DataFrame:
     """Repair two related amounts (income ``a`` and salary ``b``) together:
 
     1. rows with ``b``: ``a`` becomes the smallest mode of group (key, b);
@@ -160,12 +157,12 @@ def reconcile_pair(df: DataFrame, key: list[str], order: list[str], a: str, b: s
     far = F.coalesce(rel > max_rel, F.lit(False))
     d = d.withColumns({a: F.when(far, F.lit(None)).otherwise(F.col(a)),
                        b: F.when(far, F.lit(None)).otherwise(F.col(b))}).drop(f"{a}__med")
-    return fill_forward_backward(d, key, order, [a, b], segments=segments)
+    return fill_forward_backward(d, key, order, [a, b])
 
 
 __all__ = [
-    "SEG", "fill_forward_backward", "fill_forward_global_backward", "fill_group_median",
+    "fill_forward_backward", "fill_forward_global_backward", "fill_group_median",
     "fill_from_modes", "fill_group_mode", "fill_mean_of_modes", "fill_median_of_modes", "mode_or_neighbour_fill",
-    "overwrite_group_median", "overwrite_group_mode", "plan_segments", "rebuild_counter",
+    "overwrite_group_median", "overwrite_group_mode", "rebuild_counter",
     "reconcile_pair", "restore_emptied_groups",
 ]

@@ -1,210 +1,160 @@
-"""Order-dependent scans within entities that stay parallel on hot keys.
+"""Order-dependent scans within entities that stay parallel on large entities.
 
 Forward/backward fills, lags and running positions need the rows of an entity
 in order. A plain ``Window.partitionBy(key)`` sends every row of an entity to
 one task, so an entity holding a third of the table would serialize the job.
 
-Here each *hot* entity (more than ``min_hot_rows`` rows and more than
-``hot_fraction`` of the table) is cut into ordered segments: the segment is a
-monotone function of the order columns, built from approximate quantiles of
-the last order column. Windows run per ``(key, segment)``; a small carry table
-with one row per hot segment then passes values across segment borders. At
-most ``1 / hot_fraction`` entities are hot and each has at most
-``pieces x |prefix values|`` segments, so the carry table has a proven bound
-and is broadcast. Normal entities keep a null segment and need no carry.
-
-The order is ascending on the given columns; columns before the last one
-should have few distinct values (a month number, say).
+Here the rows are range-partitioned by key and order into *pieces*. Windows run
+per piece and key. Only the first and the last entity of a piece can go on in
+another one; for them a carry table passes values across the borders. It has at
+most two rows a piece, so it is small enough to broadcast at any table size.
+Every entity goes the same way, whatever its size, and null keys are an entity
+like any other.
+
+Range bounds come from a sample that may differ between two runs of one plan,
+so the pieces are written once to the shared folder and read from there.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEG = "_seg"
-
-DEFAULT_MIN_HOT_ROWS = 200_000
-DEFAULT_HOT_FRACTION = 0.001
-DEFAULT_PIECES = 64
-
-
-@dataclass
-class Segments:
-    """Where hot entities are cut; build with :func:`plan_segments`."""
-
-    key: list[str]
-    order: list[str]
-    bounds: list  # rows of (key..., _bounds); empty when nothing is hot
-
-    @property
-    def has_hot(self) -> bool:
-        return bool(self.bounds)
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Add the segment column: null for normal entities."""
-        if SEG in df.columns:
-            return df
-        null_seg = F.lit(None).cast(self._seg_type(df))
-        if not self.has_hot:
-            return df.withColumn(SEG, null_seg)
-        last = F.col(self.order[-1])
-        prefix = [F.col(c) for c in self.order[:-1]]
-        if self.key:
-            spark = df.sparkSession
-            bt = spark.createDataFrame(self.bounds, schema=self._bounds_schema(df))
-            d = df.join(F.broadcast(bt), self.key, "left")
-            b = F.col("_bounds")
-        else:
-            d = df
-            b = F.lit(self.bounds[0]["_bounds"])
-        bucket = F.aggregate(b, F.lit(0), lambda acc, t: acc + F.when(t <= last, 1).otherwise(0))
-        seg = F.when(b.isNotNull(), F.struct(*prefix, bucket.alias("_bucket")))
-        d = d.withColumn(SEG, seg)
-        return d.drop("_bounds") if self.key else d
-
-    def _seg_type(self, df):
-        from pyspark.sql import types as T
-        fields = [T.StructField(c, df.schema[c].dataType) for c in self.order[:-1]]
-        return T.StructType(fields + [T.StructField("_bucket", T.IntegerType())])
-
-    def _bounds_schema(self, df):
-        from pyspark.sql import types as T
-        fields = [T.StructField(k, df.schema[k].dataType) for k in self.key]
-        return T.StructType(fields + [T.StructField("_bounds", T.ArrayType(T.DoubleType()))])
-
-
-def plan_segments(df: DataFrame, key: list[str], order: list[str], *,
-                  min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                  hot_fraction: float = DEFAULT_HOT_FRACTION,
-                  pieces: int = DEFAULT_PIECES) -> Segments:
-    """Find hot entities and the quantile cut points of their last order column.
-
-    One aggregation job; the result holds at most ``1 / hot_fraction`` rows.
-    """
-    key, order = list(key), list(order)
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+from panelprep.session import cut_lineage, write_run_table
+
+PIECE = "_piece"
+
+
+def in_pieces(df: DataFrame, key: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` written in ranges of ``key`` and ``order``, with the number of the
+    range in column ``_piece``. Scans over the result share its pieces, as long as
+    neither key nor order changes. Without ``partitions`` Spark picks their size."""
+    if PIECE in df.columns:
+        return df
+    cols = [F.col(c) for c in [*key, *order]]
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged = ranged.withColumn(PIECE, F.spark_partition_id())
+    return df.sparkSession.read.parquet(write_run_table(ranged, "ordered_rows"))
+
+
+def _join_small(d: DataFrame, small: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Joins a table of at most two rows a piece on piece and key; null keys meet."""
+    small = small.withColumnsRenamed({c: f"_b_{c}" for c in [PIECE, *key]})
+    same = F.col(PIECE) == F.col(f"_b_{PIECE}")
+    for c in key:
+        same &= F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    return d.join(F.broadcast(small), same, how).drop(*[f"_b_{c}" for c in [PIECE, *key]])
+
+
+def _border_sums(d: DataFrame, key: list[str], aggs: list[Column]) -> DataFrame:
+    """``aggs`` for the first and the last entity of each piece, by piece and key."""
     if key:
-        # The total comes from the small per-key table, not from row data.
-        total_rows = counts.agg(F.sum("_n")).first()[0] or 0
-        hot = counts.where((F.col("_n") > min_hot_rows) & (F.col("_n") > total_rows * hot_fraction))
-        hot = hot.select(*key)
-        probs = [i / pieces for i in range(1, pieces)]
-        last = F.col(order[-1]).cast("double")
-        bounds = (df.join(F.broadcast(hot), key, "left_semi").groupBy(*key)
-                  .agg(F.array_distinct(F.percentile_approx(last, probs, 10 * pieces)).alias("_bounds")))
-        rows = bounds.collect()
-    else:
-        n = counts.first()["_n"]
-        rows = []
-        if n > min_hot_rows:
-            probs = [i / pieces for i in range(1, pieces)]
-            last = F.col(order[-1]).cast("double")
-            r = df.agg(F.array_distinct(F.percentile_approx(last, probs, 10 * pieces)).alias("_bounds")).first()
-            rows = [r]
-    return Segments(key, order, rows)
-
-
-def _segments(df, key, order, segments, kw):
-    if segments is None:
-        segments = plan_segments(df, key, order, **kw)
-    added = SEG not in df.columns
-    return segments.apply(df), segments, added
-
-
-def _seg_window(key, order):
-    return Window.partitionBy(*key, SEG).orderBy(*order)
+        ends = d.groupBy(PIECE).agg(F.array_distinct(F.array(F.min(F.struct(*key)), F.max(F.struct(*key)))).alias("_e"))
+        ends = ends.select(PIECE, F.explode("_e").alias("_e")).select(PIECE, "_e.*")
+        d = _join_small(d, ends, key, "left_semi")
+    return d.groupBy(PIECE, *key).agg(*aggs)
+
+
+def _with_carry(d: DataFrame, carry: DataFrame, key: list[str]) -> DataFrame:
+    """Rows dealt by piece and key, with the carried values. Dealing them here
+    keeps an entity split even where ``d`` comes from a join on the key."""
+    return _join_small(d.repartition(PIECE, *key), carry, key, "left")
+
+
+def _done(out: DataFrame, df: DataFrame) -> DataFrame:
+    return out if PIECE in df.columns else out.drop(PIECE)
 
 
 def fill_forward_backward(df: DataFrame, key: list[str], order: list[str], cols: list[str], *,
-                          backward: bool = True, segments: Segments | None = None,
-                          **kw) -> DataFrame:
+                          backward: bool = True, partitions: int | None = None) -> DataFrame:
     """A null takes the nearest earlier non-null value of its entity in
     ``order``; with ``backward``, else the nearest later one.
 
     Observed values never change and entities without values stay null.
     """
-    d, seg, added = _segments(df, key, order, segments, kw)
-    w = _seg_window(key, order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local_f = {c: F.last(c, ignorenulls=True).over(run) for c in cols}
-    local_b = {c: F.first(c, ignorenulls=True).over(whole) for c in cols}
-    if not seg.has_hot:
-        parts = {c: [F.col(c), local_f[c]] + ([local_b[c]] if backward else []) for c in cols}
-        out = d.withColumns({c: F.coalesce(*parts[c]) for c in cols})
-        return out.drop(SEG) if added else out
+    d = in_pieces(df, key, order, partitions)
     aggs = []
     for i, c in enumerate(cols):
-        s = F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(c).alias("v")))
-        aggs += [F.max(s).alias(f"_l{i}"), F.min(s).alias(f"_f{i}")]
-    summ = d.where(F.col(SEG).isNotNull()).groupBy(*key, SEG).agg(*aggs)
-    ws_f = Window.partitionBy(*key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    ws_b = Window.partitionBy(*key).orderBy(F.col(SEG).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry_cols = []
-    for i, _ in enumerate(cols):
-        carry_cols.append(F.last(F.col(f"_l{i}.v"), True).over(ws_f).alias(f"_cf{i}"))
-        carry_cols.append(F.last(F.col(f"_f{i}.v"), True).over(ws_b).alias(f"_cb{i}"))
-    carry = summ.select(*key, SEG, *carry_cols)
-    d = d.join(F.broadcast(carry), [*key, SEG], "left")
+        seen = F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))
+        aggs += [F.max(seen).alias(f"_l{i}"), F.min(seen).alias(f"_f{i}")]
+    pieces = Window.partitionBy(*key).orderBy(PIECE)
+    earlier, later = pieces.rowsBetween(Window.unboundedPreceding, -1), pieces.rowsBetween(1, Window.unboundedFollowing)
+    carry = _border_sums(d, key, aggs).select(PIECE, *key, *[c for i in range(len(cols)) for c in (
+        F.last(F.col(f"_l{i}.v"), True).over(earlier).alias(f"_cf{i}"),
+        F.first(F.col(f"_f{i}.v"), True).over(later).alias(f"_cb{i}"))])
+    d = _with_carry(d, carry, key)
+    rows = Window.partitionBy(PIECE, *key).orderBy(*order)
+    before = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     new = {}
     for i, c in enumerate(cols):
-        parts = [F.col(c), local_f[c], F.col(f"_cf{i}")]
+        parts = [F.col(c), F.last(c, ignorenulls=True).over(before), F.col(f"_cf{i}")]
         if backward:
-            parts += [local_b[c], F.col(f"_cb{i}")]
+            parts += [F.first(c, ignorenulls=True).over(whole), F.col(f"_cb{i}")]
         new[c] = F.coalesce(*parts)
-    out = d.withColumns(new).drop(*[f"_cf{i}" for i in range(len(cols))],
-                                  *[f"_cb{i}" for i in range(len(cols))])
-    return out.drop(SEG) if added else out
+    return _done(d.withColumns(new).drop(*[f"_c{x}{i}" for x in "fb" for i in range(len(cols))]), df)
 
 
 def previous_values(df: DataFrame, key: list[str], order: list[str], cols: list[str], *,
-                    suffix: str = "_prev", segments: Segments | None = None, **kw) -> DataFrame:
+                    suffix: str = "_prev", partitions: int | None = None) -> DataFrame:
     """Add ``<col><suffix>``: the value of the previous row of the entity."""
-    d, seg, added = _segments(df, key, order, segments, kw)
-    w = _seg_window(key, order)
-    local = {c: F.lag(c).over(w) for c in cols}
-    if not seg.has_hot:
-        out = d.withColumns({c + suffix: local[c] for c in cols})
-        return out.drop(SEG) if added else out
-    first_in_seg = F.lag(F.lit(1)).over(w).isNull()
-    aggs = [F.max(F.struct(*[F.col(o) for o in order], F.col(c).alias("v"))).alias(f"_l{i}")
-            for i, c in enumerate(cols)]
-    summ = d.where(F.col(SEG).isNotNull()).groupBy(*key, SEG).agg(*aggs)
-    ws = Window.partitionBy(*key).orderBy(SEG)
-    carry = summ.select(*key, SEG, *[F.lag(F.col(f"_l{i}.v")).over(ws).alias(f"_cp{i}")
-                                      for i in range(len(cols))])
-    d = d.withColumn("_first", first_in_seg).join(F.broadcast(carry), [*key, SEG], "left")
-    new = {c + suffix: F.when(F.col("_first"), F.col(f"_cp{i}")).otherwise(local[c])
-           for i, c in enumerate(cols)}
-    out = d.withColumns(new).drop("_first", *[f"_cp{i}" for i in range(len(cols))])
-    return out.drop(SEG) if added else out
+    d = in_pieces(df, key, order, partitions)
+    last = F.max(F.struct(*order, *[F.col(c).alias(f"_v{i}") for i, c in enumerate(cols)])).alias("_l")
+    carry = _border_sums(d, key, [last]).select(
+        PIECE, *key, F.lag("_l").over(Window.partitionBy(*key).orderBy(PIECE)).alias("_before"))
+    d = _with_carry(d, carry, key)
+    rows = Window.partitionBy(PIECE, *key).orderBy(*order)
+    first = F.row_number().over(rows) == 1
+    new = {c + suffix: F.when(first, F.col(f"_before._v{i}")).otherwise(F.lag(c).over(rows)) for i, c in enumerate(cols)}
+    return _done(d.withColumns(new).drop("_before"), df)
 
 
 def running_position(df: DataFrame, key: list[str], order: list[str], name: str = "pos", *,
-                     weight: str | None = None, segments: Segments | None = None,
-                     **kw) -> DataFrame:
+                     weight: str | None = None, total: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1-based position of the row within its entity in ``order``.
 
-    With ``weight``, the running sum of that column instead (inclusive).
-    Rows that tie in ``order`` still get consecutive positions.
+    With ``weight``, the running sum of that column instead (inclusive). Rows
+    that tie in ``order`` still get consecutive positions. ``total`` names a
+    column for the entity's number of rows, or sum of weights.
     """
-    d, seg, added = _segments(df, key, order, segments, kw)
-    w = _seg_window(key, order)
-    wt: Column = F.col(weight) if weight else F.lit(1)
-    local = (F.sum(wt).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-             if weight else F.row_number().over(w))
-    if not seg.has_hot:
-        out = d.withColumn(name, local.cast("long"))
-        return out.drop(SEG) if added else out
-    summ = d.where(F.col(SEG).isNotNull()).groupBy(*key, SEG).agg(F.sum(wt).alias("_cnt"))
-    ws = Window.partitionBy(*key).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summ.select(*key, SEG, F.coalesce(F.sum("_cnt").over(ws), F.lit(0)).alias("_off"))
-    d = d.join(F.broadcast(carry), [*key, SEG], "left")
-    out = d.withColumn(name, (local + F.coalesce(F.col("_off"), F.lit(0))).cast("long")).drop("_off")
-    return out.drop(SEG) if added else out
+    d = in_pieces(df, key, order, partitions)
+    wt = F.col(weight) if weight else F.lit(1)
+    pieces = Window.partitionBy(*key)
+    earlier = pieces.orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = _border_sums(d, key, [F.sum(wt).alias("_n")]).select(
+        PIECE, *key, F.sum("_n").over(earlier).alias("_off"), F.sum("_n").over(pieces).alias("_all"))
+    d = _with_carry(d, carry, key)
+    rows = Window.partitionBy(PIECE, *key).orderBy(*order)
+    local = F.sum(wt).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    new = {name: (local + F.coalesce("_off", F.lit(0))).cast("long")}
+    if total:
+        whole = F.sum(wt).over(rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        new[total] = F.coalesce("_all", whole).cast("long")
+    return _done(d.withColumns(new).drop("_off", "_all"), df)
+
+
+def weighted_quantiles(histogram: DataFrame, group: list[str], value: str, weight: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles of the values that ``histogram`` counts, one row per group.
+
+    ``q`` holds the linear interpolation at position 1 + p(n - 1) for each
+    probability, ``nv`` the sum of weights, ``n_values`` the number of histogram
+    rows, ``min`` and ``max`` the extremes. Values are counted along a split scan,
+    so no task holds all values of a group.
+    """
+    d = running_position(histogram, group, [value], "_upto", weight=weight, total="_total")
+    aggs = []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("_total") - 1)
+        aggs += [F.min(F.when(F.col("_upto") > F.floor(at), F.col(value))).cast("double").alias(f"_lo{i}"),
+                 F.min(F.when(F.col("_upto") > F.ceil(at), F.col(value))).cast("double").alias(f"_hi{i}")]
+    found = d.groupBy(*group).agg(*aggs, F.max("_total").alias("nv"), F.count(F.lit(1)).alias("n_values"),
+                                  F.min(value).alias("min"), F.max(value).alias("max"))
+    q = []
+    for i, p in enumerate(probs):
+        at, lo, hi = F.lit(float(p)) * (F.col("nv") - 1), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        q.append(F.when(lo == hi, lo).otherwise((F.ceil(at) - at) * lo + (at - F.floor(at)) * hi))
+    return found.select(*group, F.array(*q).alias("q"), "nv", "n_values", "min", "max")
 
 
 def global_position(df: DataFrame, order: list[Column | str], name: str = "position", *,
@@ -221,7 +171,6 @@ def global_position(df: DataFrame, order: list[Column | str], name: str = "posit
     bounds come from a sample whose rows depend on arrival order, so they are
     checkpointed once: both reads then see the same partitions.
     """
-    from panelprep.session import cut_lineage
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]

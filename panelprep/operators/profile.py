@@ -3,8 +3,8 @@ histograms, box plots and rank correlations.
 
 Multi-column profiles unpivot the columns into ``(column_name, value)`` rows
 and aggregate once, so one shuffle serves every column. Quantiles come from
-value histograms (map-side combined) with frequency-weighted exact
-percentiles; ``approx=True`` switches to ``percentile_approx`` sketches.
+value histograms (map-side combined), counted along a sorted scan that is split
+over tasks; ``approx=True`` switches to ``percentile_approx`` sketches.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelprep.functions.text import nan_to_null
+from panelprep.operators.ordered import global_position, weighted_quantiles
 
 COL = "column_name"
 VAL = "value"
@@ -67,10 +68,8 @@ def quantile_table(long: DataFrame, probs: list[float], group: list[str] | None
         return v.groupBy(*group).agg(
             F.percentile_approx(VAL, probs, accuracy).cast("array<double>").alias("q"),
             F.count(VAL).alias("count"), F.min(VAL).alias("min"), F.max(VAL).alias("max"))
-    h = _histogram(long, group)
-    return h.groupBy(*group).agg(
-        F.percentile(F.col(VAL), F.array(*[F.lit(p) for p in probs]), F.col("_w")).alias("q"),
-        F.sum("_w").alias("count"), F.min(VAL).alias("min"), F.max(VAL).alias("max"))
+    q = weighted_quantiles(_histogram(long, group), group, VAL, "_w", probs)
+    return q.select(*group, "q", F.col("nv").alias("count"), "min", "max")
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -244,7 +243,6 @@ def average_ranks(df: DataFrame, col: str, name: str) -> DataFrame:
     """Distinct values of ``col`` with their average rank (ties share the mean
     of their positions), computed from a value histogram and a distributed
     running sum."""
-    from panelprep.operators.ordered import global_position
     h = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
     h = global_position(h, [col], "_cum", weight="_w")
     return h.select(col, (F.col("_cum") - F.col("_w") + (F.col("_w") + 1) / 2.0).alias(name))

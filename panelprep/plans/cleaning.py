@@ -5,8 +5,8 @@
 * full: per-customer profiling and repair of every column to 32 columns.
 
 Each pipeline is a chain of column readings (one projection, no shuffle),
-per-customer statistics joined back by key, and ordered fills that share
-one plan of the hot customers' segments.
+per-customer statistics joined back by key, and ordered fills over ranges of
+customer and month.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ from panelprep.operators import impute as im
 from panelprep.operators import masks as mk
 from panelprep.operators import outliers as ol
 from panelprep.operators import profile as pf
-from panelprep.operators.ordered import plan_segments
+from panelprep.operators.ordered import in_pieces
 from panelprep.plans import common as cm
 from panelprep.plans.repairs import INCOME_MAX_REL, delayed_payments_masked, restore_emi_scored
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
-from panelprep.session import cut_lineage
+from panelprep.session import cut_lineage, write_run_table
 from panelprep.sources.csv_files import read_csv, write_csv
 from panelprep.sources.tables import read_panel
 
@@ -49,13 +49,15 @@ STARTER_COLUMNS = ["ID", "Age", "Occupation", "Annual_Income", "Monthly_Inhand_S
 
 
 def clean_quick_frame(df: DataFrame, key: list[str] | None = None,
-                      order: list[str] | None = None) -> DataFrame:
+                      order: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """The quick clean of raw panel rows; ``key`` groups the fills (default
-    the customer) and ``order`` is the file order (default ``row_id``)."""
+    the customer) and ``order`` is the file order (default ``row_id``). Columns
+    named in ``keep`` stay in front, unchanged."""
+    keep = keep or []
     key = key or cm.CUSTOMER_KEY
     order = order or cm.FILE_ORDER
     d = df.select(
-        *dict.fromkeys([*key, *order]), "ID", "Age",
+        *dict.fromkeys([*key, *order, *keep]), "ID", "Age",
         cm.unplaceholder("Occupation").alias("Occupation"),
         mk.range_mask(cm.income(), hi=cm.INCOME_MAX).alias("Annual_Income"),
         cm.salary().alias("Monthly_Inhand_Salary"), "Num_Credit_Card",
@@ -70,7 +72,7 @@ def clean_quick_frame(df: DataFrame, key: list[str] | None = None,
     d = im.fill_forward_backward(d, key, order, QUICK_FILLED)
     d = im.fill_group_median(d, key, ["Interest_Rate"])
     d = d.withColumn("Income_to_Salary", ratio_feature("Annual_Income", "Monthly_Inhand_Salary"))
-    return d.select(*[F.col(n).cast(t).alias(n) for n, t in QUICK_COLUMNS])
+    return d.select(*keep, *[F.col(n).cast(t).alias(n) for n, t in QUICK_COLUMNS])
 
 
 def clean_starter_frame(df: DataFrame) -> DataFrame:
@@ -95,6 +97,36 @@ def clean_quick(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_quick_frame(read_panel(spark, data_dir))
 
 
+LOGGED_TEXTS = ["Occupation", "Credit_Mix", "Payment_Behaviour"]
+LOGGED_NUMBERS = ["Annual_Income", "Monthly_Inhand_Salary", "Interest_Rate", "Num_of_Delayed_Payment",
+                  "Changed_Credit_Limit", "Outstanding_Debt", "Monthly_Balance"]
+
+
+def changed_cells(panel: DataFrame) -> DataFrame:
+    """Cells that the quick clean changes: row, column, the stored value as text and
+    the new value as ``new_text`` or ``new_number``. A number that was only written
+    otherwise isn't a change. Repeated rows are logged once; NaN counts as missing."""
+    numeric = {c for c in LOGGED_NUMBERS if panel.schema[c].dataType == T.DoubleType()}
+    stored = F.struct(*[(nan_to_null(F.col(c)) if c in numeric else F.col(c)).cast("string").alias(c)
+                        for c in [*LOGGED_TEXTS, *LOGGED_NUMBERS]]).alias("_stored")
+    # The stored values travel with their rows, so no join brings old and new together.
+    d = clean_quick_frame(panel.select("*", stored), keep=["row_id", "_stored"])
+    cells = []
+    for c in [*LOGGED_TEXTS, *LOGGED_NUMBERS]:
+        old, new = F.col(f"_stored.{c}"), F.col(c)
+        same = (old if c in LOGGED_TEXTS else old.try_cast("double")) == new
+        changed = (old.isNotNull() | new.isNotNull()) & ~F.coalesce(same, F.lit(False))
+        text, number = (new, F.lit(None)) if c in LOGGED_TEXTS else (F.lit(None), new)
+        cells.append(F.when(changed, F.struct(F.lit(c).alias("column_name"), old.alias("old_value"),
+                                              text.cast("string").alias("new_text"), number.cast("double").alias("new_number"))))
+    return d.select("row_id", F.explode(F.array_compact(F.array(*cells))).alias("_c")).select("row_id", "_c.*").distinct()
+
+
+def cell_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of the quick clean, written as a table."""
+    return spark.read.parquet(write_run_table(changed_cells(read_panel(spark, data_dir)), "cell_repair_log"))
+
+
 def clean_starter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starter clean of the raw panel to 10 columns."""
     return clean_starter_frame(read_panel(spark, data_dir))
@@ -138,8 +170,6 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
         cm.unplaceholder("Payment_Behaviour").alias("Payment_Behaviour"),
         cm.unplaceholder("Monthly_Balance").try_cast("double").alias("Monthly_Balance"), "Credit_Score",
         *[s.alias(f"Last_Loan_{i + 1}") for i, s in enumerate(slots)])
-    # One plan of the hot customers' segments serves every month-ordered scan.
-    seg = plan_segments(d, key, order)
     # One set of per-customer medians and MADs scores the three masked
     # columns and EMI; EMI's masks come after the other columns' masks,
     # which do not change it.
@@ -164,10 +194,11 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
     d = cut_lineage(d)
     d = im.fill_from_modes(d, key, {"Num_of_Delayed_Payment": "median_trunc", "Changed_Credit_Limit": "mean",
                                     "Payment_of_Min_Amount": "min"})
-    d = cut_lineage(d)
-    d = im.mode_or_neighbour_fill(d, key, order, "Payment_Behaviour", segments=seg)
-    d = im.rebuild_counter(d, key, order, "Credit_History_Age", segments=seg)
-    d = im.fill_forward_backward(d, key, order, FULL_FILLED, segments=seg)
+    # The scans in month order share one set of pieces, written once.
+    d = in_pieces(d, key, order)
+    d = im.fill_forward_backward(d, key, order, FULL_FILLED)
+    d = im.mode_or_neighbour_fill(d, key, order, "Payment_Behaviour")
+    d = im.rebuild_counter(d, key, order, "Credit_History_Age")
     d = d.withColumn("Payment_of_Min_Amount",
                      map_values("Payment_of_Min_Amount", {v: k for k, v in MIN_PAYMENT_CODES.items()}))
     return d.select("row_id", *full_columns(width))

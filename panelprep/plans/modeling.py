@@ -21,7 +21,7 @@ from panelprep.operators.relational import head_rows
 from panelprep.plans import common as cm
 from panelprep.plans.cleaning import clean_quick_frame, clean_starter_frame
 from panelprep.schema import CLASSES, MIX_BASELINE
-from panelprep.session import run_dir
+from panelprep.session import latest_run, run_dir
 from panelprep.sources.tables import read_panel
 
 APP_NUMERIC = ["Annual_Income", "Monthly_Inhand_Salary", "Interest_Rate", "Income_to_Salary", "Outstanding_Debt",
@@ -94,6 +94,19 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.train_test_split(ids, "ID", TEST_SHARE, SPLIT_SEED)
 
 
+def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-mix baseline predictions for the holdout IDs, written as a CSV folder with
+    the header ``ID,Prediction`` and read back from the last run that finished."""
+    panel = read_panel(spark, data_dir)
+    predicted = F.coalesce(map_values("Credit_Mix", MIX_BASELINE), F.lit("Good"))
+    # Copies of a row agree; where an ID has other versions, the smallest label holds.
+    labels = panel.groupBy("ID").agg(F.min(predicted).alias("Prediction"))
+    holdout = ft.train_test_split(labels, "ID", TEST_SHARE, SPLIT_SEED).where("is_test").select("ID", "Prediction")
+    holdout.write.option("header", "true").csv(f"{run_dir(spark, 'write_predictions')}/predictions")
+    return spark.read.schema("ID string, Prediction string").option("header", "true").csv(
+        latest_run(spark, "write_predictions", "predictions"))
+
+
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in probability vectors turned into labels, first class winning ties."""
     d = read_panel(spark, data_dir).select("row_id", "Credit_Mix", "Delay_from_due_date")

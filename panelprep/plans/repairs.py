@@ -17,7 +17,7 @@ from panelprep.operators.relational import update_from
 from panelprep.plans import common as cm
 from panelprep.plans.transforms import MIN_PAYMENT_CODES
 from panelprep.schema import PANEL_COLUMNS
-from panelprep.sources.tables import read_masks, read_panel, read_resent
+from panelprep.sources.tables import read_masks, read_panel, read_resent, read_skewed_panel
 
 KEY = cm.CUSTOMER_KEY
 
@@ -71,9 +71,9 @@ def mask_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ol.mask_iqr_outliers(d, ["Num_of_Delayed_Payment", "Num_Credit_Inquiries"], floor=0)
 
 
-def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_from_months(panel: DataFrame) -> DataFrame:
     """Occupation, credit mix and inquiries filled from neighbouring months."""
-    d = read_panel(spark, data_dir).select(
+    d = panel.select(
         "row_id", "Customer_ID", cm.month_key().alias(cm.MONTH_KEY),
         cm.unplaceholder("Occupation").alias("Occupation"), cm.unplaceholder("Credit_Mix").alias("Credit_Mix"),
         cm.inquiries().alias("Num_Credit_Inquiries"))
@@ -81,6 +81,16 @@ def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_id", "Customer_ID", "Occupation", "Credit_Mix", "Num_Credit_Inquiries")
 
 
+def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill from neighbouring months over the panel."""
+    return fill_from_months(read_panel(spark, data_dir))
+
+
+def fill_forward_backward_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fill where one customer holds a third of the rows."""
+    return fill_from_months(read_skewed_panel(spark, data_dir))
+
+
 def fill_forward_global_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupation forward-filled per customer, then back-filled over the whole file."""
     d = read_panel(spark, data_dir).select("row_id", "Customer_ID",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelprep.operators import groupstats as gs
 from panelprep.operators import profile as pf
-from panelprep.operators.ordered import fill_forward_backward, previous_values, plan_segments
+from panelprep.operators.ordered import fill_forward_backward, in_pieces, previous_values
 from panelprep.operators.outliers import median_standardize
 from panelprep.plans import common as cm
 from panelprep.sources.tables import read_panel
@@ -56,9 +56,9 @@ def age_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: is the cleaned age constant, or does it step up by one once?"""
     d = read_panel(spark, data_dir).select("row_id", "Customer_ID", cm.month_key().alias(cm.MONTH_KEY),
                                            cm.age().alias("age"))
-    seg = plan_segments(d, cm.CUSTOMER_KEY, cm.MONTH_ORDER)
-    d = fill_forward_backward(d, cm.CUSTOMER_KEY, cm.MONTH_ORDER, ["age"], segments=seg)
-    d = previous_values(d, cm.CUSTOMER_KEY, cm.MONTH_ORDER, ["age"], segments=seg)
+    d = in_pieces(d, cm.CUSTOMER_KEY, cm.MONTH_ORDER)
+    d = fill_forward_backward(d, cm.CUSTOMER_KEY, cm.MONTH_ORDER, ["age"])
+    d = previous_values(d, cm.CUSTOMER_KEY, cm.MONTH_ORDER, ["age"])
     diff = F.col("age") - F.col("age_prev")
     out = d.groupBy("Customer_ID").agg(F.count_if(diff == 0).alias("n_zero"),
                                        F.count_if(diff == 1).alias("n_one"))

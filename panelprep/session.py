@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,8 +54,17 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, never reused."""
-    return f"{job_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of a job, never reused. Names sort by time."""
+    return f"{job_dir(spark, name)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, name: str, part: str = "") -> str | None:
+    """Folder of the last run of job ``name`` that finished writing (its table
+    ``part``, if given); null without one. What a stopped run left is passed over."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    done = fs.Path("/".join(filter(None, [job_dir(spark, name), "run-*", part, "_SUCCESS"])))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((f.getPath().getParent().toString() for f in found or []), default=None)
 
 
 def cut_lineage(df):

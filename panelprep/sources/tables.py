@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 PANEL = "credit_months"
+SKEWED = "credit_months_skewed"
 RESENT = "credit_months_resent"
 MASKS = "cell_masks"
 CSV_LINES = "credit_csv_lines"
@@ -24,6 +25,11 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PANEL)
 
 
+def read_skewed_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with a third of its rows filed under one customer."""
+    return read_table(spark, data_dir, SKEWED)
+
+
 def read_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RESENT)
 

@@ -1,7 +1,16 @@
 """CSV round trips and cell masks on small made-up rows."""
 
+import os
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
 from panelprep.operators.masks import mask_cells
+from panelprep.plans.cleaning import changed_cells
+from panelprep.schema import PANEL_SCHEMA
+from panelprep.session import latest_run, run_dir, write_run_table
 from panelprep.sources.csv_files import read_csv, write_csv
+from panelprep.sources.csv_lines import field_count, scan_csv
 
 
 def test_csv_gives_back_every_text(spark):
@@ -17,3 +26,42 @@ def test_mask_cells_names_the_key_and_ignores_outer_space(spark):
                                   "row_id int, column_name string")
     got = {tuple(r) for r in mask_cells(df, masks).collect()}
     assert got == {(None, "a"), (2, None), (3, "c")}
+
+
+def test_fields_are_counted_in_long_and_unclosed_quotes(spark):
+    lines = ['a,b,c', '"' + "x," * 20_000 + '",b', 'a,"b,c', '"say ""a,b""",c', '']
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    assert [r[0] for r in df.orderBy("i").select(field_count(F.col("line"))).collect()] == [3, 2, 2, 2, 1]
+
+
+def test_scan_csv_follows_each_file_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes('﻿,ID,Age\r\n0, x ,5_\r\n\r\n1,"a,b",NA\r\n'.encode())
+    (tmp_path / "two.csv").write_text("Other,Age,,ID\n9,7,3,y,extra\n8,6\nOther,Age,,ID\n")
+    fields = [("row_id", LongType()), ("ID", StringType()), ("Age", StringType()), ("Month", StringType())]
+    got = sorted(map(tuple, scan_csv(spark, f"{tmp_path}/*.csv", fields).collect()), key=str)
+    assert got == sorted([
+        ("one.csv", 0, " x ", "5_", None), ("one.csv", 1, "a,b", None, None),
+        ("two.csv", 3, "y", "7", None), ("two.csv", None, None, "6", None), ("two.csv", None, "ID", "Age", None)], key=str)
+
+
+def test_latest_run_passes_over_partial_output(spark):
+    df = spark.range(3)
+    assert latest_run(spark, "rerun_test") is None
+    write_run_table(df, "rerun_test")
+    done = write_run_table(df.limit(2), "rerun_test")
+    df.write.parquet(partial := run_dir(spark, "rerun_test"))
+    os.remove(f"{partial.removeprefix('file:')}/_SUCCESS")  # as if the writer had been stopped
+    assert spark.read.parquet(latest_run(spark, "rerun_test")).count() == 2
+    assert latest_run(spark, "rerun_test").endswith(done.rsplit("/", 1)[1])
+
+
+def test_changed_cells(spark):
+    empty = dict.fromkeys(PANEL_SCHEMA.names)
+    first = {**empty, "row_id": 1, "ID": "a", "Customer_ID": "c", "Month": "May", "Annual_Income": "12.50",
+             "Occupation": "Nurse", "Credit_Mix": "_", "Interest_Rate": 3, "Monthly_Inhand_Salary": float("nan")}
+    second = {**first, "row_id": 2, "ID": "b", "Annual_Income": "12.50_", "Occupation": "_______", "Interest_Rate": 99}
+    df = spark.createDataFrame([tuple(r.values()) for r in (first, second, second)], PANEL_SCHEMA)
+    assert {tuple(r) for r in changed_cells(df).collect()} == {
+        (1, "Credit_Mix", "_", None, None), (2, "Credit_Mix", "_", None, None),
+        (2, "Annual_Income", "12.50_", None, 12.5), (2, "Occupation", "_______", "Nurse", None),
+        (2, "Interest_Rate", "99", None, 3.0)}
