@@ -23,8 +23,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar texts."""
-    return drop_near_duplicates(docs)
+    """Keeps the document with the smallest id of each group of texts that are
+    similar by 80 per cent or more."""
+    return drop_near_duplicates(docs, similar=80)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

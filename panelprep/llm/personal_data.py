@@ -79,7 +79,7 @@ _id_number = re.compile(r"[0-9]{2,4}(?:[.-][0-9]{2,4}){2,}").fullmatch
 _hex = re.compile(r"[0-9a-f]{24,}|[0-9A-F]{24,}").fullmatch
 _capitals = re.compile(r"[A-Z0-9]{16,}").fullmatch
 CONTEXT = 24  # characters looked at on either side
-SHORTEST, LONGEST = 9, 512
+SHORTEST = 9
 
 N_VOTES = 5
 N_CODES = (1 << N_VOTES) * 4 * 3 * 2
@@ -111,15 +111,14 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[str, int, int, in
     at = k = 0
     while m := _digit(text, at):
         start = m.start()
-        low = max(at, start - LONGEST)
-        start = low + len(text[low:start].rstrip(_LOCAL + "_/="))
+        start = at + len(text[at:start].rstrip(_LOCAL + "_/="))
         end = _word.match(text, m.start()).end()
         at = end
         while k < len(covered) and covered[k][1] <= start:
             k += 1
         while start < end and text[end - 1] in ".-":
             end -= 1
-        if SHORTEST <= end - start <= LONGEST and not (k < len(covered) and covered[k][0] < end):
+        if end - start >= SHORTEST and not (k < len(covered) and covered[k][0] < end):
             token = text[start:end]
             kind = "number" if _id_number(token) else "secret"
             yield kind, start, end, describe(token, text[max(0, start - CONTEXT):start], text[end:end + CONTEXT])

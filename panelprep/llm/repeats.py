@@ -69,8 +69,8 @@ def _mixed(h: np.ndarray) -> np.ndarray:
 
 def runs(data: bytes) -> pd.DataFrame:
     """Runs of neighbouring windows with one ``seed``: ``start``, number of windows
-    ``n``, hash of all their bytes ``whole``, and ``loops``, whether a window may
-    equal another one of its own run."""
+    ``n``, hash of all their bytes ``whole``, and ``loops``, whether a window
+    equals another one of its own run."""
     hashes = ByteHashes(data)
     grams = hashes.of_length(SEED)
     low, width, wanted = grams, 1, LENGTH - SEED + 1
@@ -80,10 +80,14 @@ def runs(data: bytes) -> pd.DataFrame:
         width += step
     starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
     ends = np.append(starts[1:], len(low))
-    # Equal windows of one run lie less than a window apart, so the text between them
-    # repeats with that period, and one of the strings looked at here comes again.
-    near = np.lib.stride_tricks.sliding_window_view(grams, wanted)[::wanted // 2]
-    loops = bool((near[:, 1:] == near[:, :1]).any())
+    loops = np.zeros(len(starts), bool)
+    windows = hashes.of_length(LENGTH)
+    ordered = np.sort(windows)
+    if (ordered[1:] == ordered[:-1]).any():  # few texts repeat themselves
+        # Runs are stretches, so of equal windows in order two neighbours share a run if any do.
+        order = np.argsort(windows, kind="stable")
+        run = np.searchsorted(starts, order, "right") - 1
+        loops[run[1:][(windows[order[1:]] == windows[order[:-1]]) & (run[1:] == run[:-1])]] = True
     return pd.DataFrame({"seed": low[starts].view(np.int64), "whole": hashes.between(starts, ends + LENGTH - 1).view(np.int64),
                          "start": starts, "n": ends - starts, "loops": loops})
 

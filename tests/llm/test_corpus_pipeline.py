@@ -5,6 +5,7 @@ import random
 import corpus_pipeline
 from panelprep.llm.bpe import decode_ids
 from tests.llm.tables import ODD_TEXTS, documents, sentence
+from tests.llm.test_near_dedup import shingle_set
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -20,3 +21,11 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = decode_ids(out).orderBy("doc_id").collect()
     assert [r.doc_id for r in rows] == [*range(60), 63]
     assert [r.decoded for r in rows] == good + [texts[63].replace("jo@mail.example", "[EMAIL]")]
+
+
+def test_near_copies_go_from_80_per_cent_on(spark):
+    words = sentence(random.Random(3), 104).split()
+    texts = [" ".join(words), " ".join(words[:30] + ["other"] + words[31:70] + ["new"] + words[71:])]
+    a, b = map(shingle_set, texts)
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    assert [r.doc_id for r in corpus_pipeline.near_duplicates(spark, documents(spark, texts), "").collect()] == [0]

@@ -11,11 +11,11 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def by_hand(texts):
+def by_hand(texts, similar=85):
     sets, group = [shingle_set(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+            if a and 100 * len(a & b) >= similar * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     return [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
@@ -41,6 +41,13 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(map(tuple, rows)) == by_hand(texts)
 
 
+def test_the_limit_can_be_lower(spark):
+    texts = made_up()
+    assert by_hand(texts, 80) != by_hand(texts)
+    rows = near_duplicates(documents(spark, texts), similar=80).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert sorted(map(tuple, rows)) == by_hand(texts, 80)
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = made_up()
     docs = documents(spark, texts)

@@ -62,6 +62,17 @@ def test_learned_spans_on_held_out_texts(spark):
     assert sum(bool(found) for (_, place), found in zip(held_out, hits) if not place) <= 0.02 * 200
 
 
+def test_tokens_of_any_length(spark):
+    rng = random.Random(7)
+    # Made up: signed web tokens with random content.
+    part = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+    tokens = [f"eyJ{part(30)}.eyJ{part(n)}.{part(43)}" for n in (100, 433, 434, 700, 5000)] + [f"eyJ{'x' * 600}7{part(20)}"]
+    known = personal_codes(documents(spark, [text for text, _ in planted(rng, 300)]))
+    docs = documents(spark, [f"the token: {token} and more" for token in tokens])
+    rows = find_personal_data(docs, known).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.spans] for r in rows] == [[("secret", 11, 11 + len(token))] for token in tokens]
+
+
 def test_redaction_replaces_spans_only(spark):
     docs = documents(spark, ODD_TEXTS + ["Write to é jo@mail.example, or 10.0.0.1!"])
     out = redact_personal_data(docs, personal_codes(docs))

@@ -40,5 +40,13 @@ def test_kept_bytes_equal_those_of_a_full_count(spark, block):
     assert [bytes(r.kept) for r in rows] == by_hand(texts)
 
 
+def test_phrases_repeated_at_the_end_of_a_text(spark):
+    texts = [f"{i:010d}" + phrase * 300 for i, phrase in enumerate("-=~_")]
+    texts = [t[:10 + n] for t, n in zip(texts, (201, 250, 283, 200))] + ["0123456789" * 4 + "ab" * 110]
+    rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [bytes(r.kept) for r in rows] == by_hand(texts)
+    assert [r.n_removed for r in rows] == [201, 250, 283, 0, 220]
+
+
 def test_no_texts(spark):
     assert remove_repeats(documents(spark, []).limit(0)).count() == 0

@@ -38,6 +38,24 @@ def test_verdicts_equal_a_full_search(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_listed_pages_decide_where_no_section_fits(spark):
+    listed = {"example.com/bad.html": "block", "example.com/de/": "allow", "example.com/de/bad.html": "block", "b.org/x": "block"}
+    expected = {
+        "https://Example.com/bad.html?q=1#top": ("example.com/bad.html", "block"),
+        "https://example.com/bad.html/": (None, "allow"),
+        "https://example.com/bad.htm": (None, "allow"),
+        "https://www.example.com/bad.html": (None, "allow"),
+        "https://example.com/de/bad.html": ("example.com/de/", "allow"),
+        "http://b.org/x": ("b.org/x", "block"),
+        "http://b.org/x/y": (None, "allow"),
+    }
+    pages = spark.createDataFrame([(url,) for url in expected], "url string")
+    for rules in (listed, {k: v for k, v in listed.items() if not k.endswith("/")}):
+        rows = judge_urls(pages, spark.createDataFrame(list(rules.items()), "rule string, verdict string")).collect()
+        found = {r.url: (r.rule, r.verdict) for r in rows}
+        assert found == expected | ({} if rules is listed else {"https://example.com/de/bad.html": ("example.com/de/bad.html", "block")})
+
+
 def test_filter_passes_all_its_keys_and_few_others(spark):
     keys = spark.range(20000).select(F.concat(F.lit("k"), "id").alias("key"))
     bits = bloom.build(keys, "key")
