@@ -73,17 +73,27 @@ class TokenLedger:
                 .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_tokens").alias("n_tokens")).where("n_texts != 0"))
 
 
-def unique_text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of all documents without exact copies: every document is
-    counted, then those whose text stands under a smaller id are taken back."""
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals of all documents, and in ``n_unique_texts`` and
+    ``n_unique_tokens`` those without exact copies.
+
+    Texts are first counted with a token a byte, the most they can have, and revised
+    once they are encoded. Then those whose text stands under a smaller id are taken
+    back, which only the unique totals show. Null texts aren't counted."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "lang", "text")
     counted = cut_lineage(encode_texts(docs).select(
         "doc_id", "source", "lang", F.lit(MULTI_RANKS).alias("tokenizer"), F.sha2("text", 256).alias("digest"),
-        (F.octet_length("token_ids") / 4).cast("long").alias("n")))
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.when(F.col("text").isNotNull(), F.coalesce(F.octet_length("token_ids") / 4, F.lit(0))).cast("long").alias("n")))
     ledger = TokenLedger(spark, run_dir(spark, "token_counts"))
     none = F.lit(None).cast("long")
-    ledger.commit("load", counted.select(*GROUP, none.alias("old_tokens"), F.col("n").alias("new_tokens")))
+    ledger.commit("load", counted.select(*GROUP, none.alias("old_tokens"), F.col("n_bytes").alias("new_tokens")))
+    ledger.commit("encoded", counted.select(*GROUP, F.col("n_bytes").alias("old_tokens"), F.col("n").alias("new_tokens")))
+    every = ledger.totals()
     first = counted.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     copies = counted.join(first, "digest").where("doc_id > first_id")
     ledger.commit("copies", copies.select(*GROUP, F.col("n").alias("old_tokens"), none.alias("new_tokens")))
-    return ledger.totals()
+    unique = ledger.totals().withColumnsRenamed({"n_texts": "n_unique_texts", "n_tokens": "n_unique_tokens"})
+    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"u.{c}")) for c in GROUP]
+    return every.alias("e").join(unique.alias("u"), same, "left").select(
+        "e.*", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_unique_texts", "n_unique_tokens")))

@@ -1,6 +1,10 @@
 """Totals kept by deltas against a count from scratch."""
 
-from panelprep.llm.token_counts import TokenLedger
+from pyspark.sql import functions as F
+
+from panelprep.llm.bpe import encode_texts
+from panelprep.llm.token_counts import TokenLedger, document_tokens
+from tests.llm.tables import documents
 
 CHANGES = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
 
@@ -18,3 +22,15 @@ def test_batches_count_once_and_add_up(spark, tmp_path):
     assert ledger.commit("nothing", batch())
     assert TokenLedger(spark, f"{tmp_path}/ledger").totals().count() == 3
     assert totals() == {("web", "en", "v1"): (2, 22), ("web", "en", "v2"): (1, 9), ("books", "de", "v1"): (1, 0)}
+
+
+def test_copies_count_in_the_totals(spark, tmp_path):
+    texts = ["some words", "some words", "é other words", "some words", None, ""]
+    docs = documents(spark, texts).withColumns({
+        "source": F.when(F.col("doc_id") == 3, "mirror").otherwise(F.col("source")),
+        "lang": F.when(F.col("doc_id") == 2, None).otherwise(F.col("lang"))})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    a, other = (len(r.token_ids) // 4 for r in encode_texts(docs).where("doc_id IN (0, 2)").orderBy("doc_id").collect())
+    rows = document_tokens(spark, str(tmp_path)).drop("tokenizer").collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in rows} == {
+        ("web", "en"): (3, 2 * a, 2, a), ("web", None): (1, other, 1, other), ("mirror", "en"): (1, a, 0, 0)}
