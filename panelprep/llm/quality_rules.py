@@ -23,12 +23,13 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # per cent of the words
 
 #: Transformed statistics and the standard deviation that each is granted at least. Without it,
-#: sources whose texts have no symbols at all would reject a text for a single one.
+#: sources whose texts have no symbols at all would reject a text for a single one. Each is low
+#: enough for its statistic to pass ``CUTOFF`` alone; repeated words do from about 40 per cent on.
 STATISTICS = {
     "word_length": (lambda: F.log(F.col("word_chars") / F.col("n_words")), 0.10),
     "symbols": (lambda: F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.04),
     "duplicate_lines": (lambda: F.sqrt(F.col("n_dup_lines") / F.col("n_words")), 0.08),
-    "repeated_words": (lambda: F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.15),
+    "repeated_words": (lambda: F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.11),
 }
 NAMES = tuple(STATISTICS)
 GROUP = ("_lang", "_source")

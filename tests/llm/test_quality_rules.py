@@ -36,6 +36,14 @@ def test_junk_goes_and_usual_texts_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(len(ODD_TEXTS), len(ODD_TEXTS) + len(usual)))
 
 
+def test_repetition_alone_can_reject(spark):
+    rng = random.Random(3)
+    usual = [sentence(rng, rng.randrange(60, 200)) for _ in range(300)]
+    twice = [f"{sentence(rng, 60)} {' '.join([sentence(rng, n)] * 2)}" for n in (8, 25)]  # 21 and 45 per cent repeated
+    docs = documents(spark, usual + twice)
+    assert sorted(r.doc_id for r in keep_good_texts(docs).collect()) == list(range(301))
+
+
 def test_few_rows_without_language_or_source(spark):
     docs = documents(spark, [sentence(random.Random(2), 70), None]).drop("lang", "source")
     docs = docs.selectExpr("*", "cast(null as string) lang", "cast(null as string) source")
