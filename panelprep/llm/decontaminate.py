@@ -2,7 +2,8 @@
 
 A benchmark item leaks where ten consecutive words of it, or all words of a shorter
 item, occur in a text. For each such window the rarest of its words in the corpus
-is its anchor. Only anchors need postings: each occurrence in the corpus is stored
+are its anchors: one finds exact phrases, several find near matches too where some
+of them were changed. Only anchors need postings: each occurrence in the corpus is stored
 with its position and the words around it. Joining the postings with the items'
 anchors aligns text and item at the same word; what else agrees on either side
 gives exact phrases, and word sets that nearly agree give proximity matches.
@@ -18,7 +19,8 @@ from panelprep.llm.words import KEY, count_words, listed, plain_words, text_key,
 from panelprep.session import cut_lineage
 
 WINDOW = 10
-NEAR = 8          # shared words around an anchor that make a proximity match
+NEAR = 8          # shared words around an anchor that make a proximity match; fewer for items shorter than a window
+ANCHORS = 3       # a proximity match lacks two words of a window at most
 
 
 def _context(words: str, at: Column) -> list[Column]:
@@ -28,8 +30,8 @@ def _context(words: str, at: Column) -> list[Column]:
     return [F.reverse(F.slice(words, first + 1, at - first)).alias("before"), F.slice(words, at + 2, F.lit(reach)).alias("after")]
 
 
-def anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rarest word of every window of the items: ``item_id``, ``word``, its
+def anchors(docs: DataFrame, items: DataFrame, n: int = ANCHORS) -> DataFrame:
+    """The ``n`` rarest words of every window of the items: ``item_id``, ``word``, its
     neighbours, and ``least``, the length a match must have."""
     items = (items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), plain_words("text").alias("_words"))
              .distinct().where(F.size("_words") > 0))
@@ -41,7 +43,7 @@ def anchors(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Words that the corpus lacks come last: they have no postings, but their neighbours may nearly match.
     by_rarity = F.transform("_ranked", lambda r: F.struct((r.n == 0).alias("absent"), r.n.alias("n"), r.word.alias("word"), r.at.alias("at")))
     ranked = ranked.withColumn("_ranked", by_rarity)
-    rarest = F.array_distinct(F.transform(starts, lambda s: F.array_min(F.slice("_ranked", s, F.lit(WINDOW)))))
+    rarest = F.array_distinct(F.flatten(F.transform(starts, lambda s: F.slice(F.sort_array(F.slice("_ranked", s, F.lit(WINDOW))), 1, n))))
     return (ranked.select("item_id", "_words", F.explode(rarest).alias("_a"))
             .select("item_id", F.col("_a.word").alias("word"), *_context("_words", F.col("_a.at")),
                     F.least(F.size("_words"), F.lit(WINDOW)).alias("least")))
@@ -69,21 +71,23 @@ def find_matches(index: DataFrame, anchored: DataFrame) -> DataFrame:
     ``last`` word of the agreeing stretch."""
     places = index.select(*KEY, F.explode("postings").alias("_p")).select(*KEY, "_p.*")
     item = anchored.withColumnsRenamed({"before": "_before", "after": "_after"})
-    around = lambda a, b: F.array_distinct(F.concat(a, b))
+    around = lambda a, b: F.array_distinct(F.concat(*(F.slice(c, F.lit(1), F.col("least") - 1) for c in (a, b))))
+    enough = F.floor(NEAR * F.col("least") / WINDOW)
     return (places.join(item, "word")
             .withColumns({"_left": _agreeing("before", "_before"), "_right": _agreeing("after", "_after")})
             .withColumn("exact", F.col("_left") + F.col("_right") + 1 >= F.col("least"))
-            .where(F.col("exact") | (F.size(F.array_intersect(around("before", "after"), around("_before", "_after"))) >= NEAR))
+            .where(F.col("exact") | (F.size(F.array_intersect(around("before", "after"), around("_before", "_after"))) >= enough))
             .select(*KEY, "item_id", "exact", (F.col("at") - F.col("_left")).alias("first"), (F.col("at") + F.col("_right")).alias("last")))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, n_anchors: int = ANCHORS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) against ``items``
     (``item_id``, ``text``): ``n_words``, ``n_hit`` (words inside occurring windows),
     ``item_ids`` (sorted strings) of the items with such windows, and ``near_ids`` of
     those with proximity matches only. Null and empty texts have no words and no
-    matches; a null item id counts as an empty one."""
-    index = cut_lineage(postings(docs, anchored := cut_lineage(anchors(docs, items))))
+    matches; a null item id counts as an empty one. With one anchor a window, all but
+    ``near_ids`` is the same."""
+    index = cut_lineage(postings(docs, anchored := cut_lineage(anchors(docs, items, n_anchors))))
     matches = cut_lineage(find_matches(index, anchored).distinct())
     stretches = matches.where("exact").groupBy(*KEY, "first").agg(F.max("last").alias("last"))
     earlier = F.max("last").over(Window.partitionBy(*KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
@@ -99,7 +103,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark window, with the same columns."""
-    leaked = find_leaks(docs, items).where("n_hit > 0").select(*KEY).distinct()
+    leaked = find_leaks(docs, items, n_anchors=1).where("n_hit > 0").select(*KEY).distinct()
     return docs.select("*", *text_key()).join(leaked, KEY, "left_anti").select(*docs.columns)
 
 

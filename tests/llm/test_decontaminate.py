@@ -54,6 +54,14 @@ def test_a_changed_word_leaves_a_proximity_match(spark):
     assert (row.n_hit, row.item_ids, row.near_ids) == (0, [], ["q"])
 
 
+def test_proximity_matches_without_the_rarest_word_and_of_short_items(spark):
+    long, short = "one two three four five six seven eight nine ten eleven twelve", "a quick fox jumps over some lazy dogs"
+    texts = [long.replace("six", "other")] * 2 + ["six", short.replace("fox", "cat"), "fox", "a quick fox", short.replace("fox jumps over", "cat sits on")]
+    rows = find_leaks(documents(spark, texts), spark.createDataFrame([("long", long), ("short", short)], ITEMS)).orderBy("doc_id").collect()
+    assert [r.near_ids for r in rows] == [["long"], ["long"], [], ["short"], [], [], []]
+    assert not any(r.n_hit for r in rows)
+
+
 def test_leaked_rows_go_and_columns_stay(spark):
     texts, items = made_up()
     docs = documents(spark, texts)
