@@ -87,7 +87,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, n_anchors: int = ANCHORS) -> D
     those with proximity matches only. Null and empty texts have no words and no
     matches; a null item id counts as an empty one. With one anchor a window, all but
     ``near_ids`` is the same."""
-    index = cut_lineage(postings(docs, anchored := cut_lineage(anchors(docs, items, n_anchors))))
+    # Splitting the texts again for their numbers of words takes less room than keeping all postings.
+    index = postings(docs, anchored := cut_lineage(anchors(docs, items, n_anchors)))
     matches = cut_lineage(find_matches(index, anchored).distinct())
     stretches = matches.where("exact").groupBy(*KEY, "first").agg(F.max("last").alias("last"))
     earlier = F.max("last").over(Window.partitionBy(*KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
