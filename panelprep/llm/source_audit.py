@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from panelprep.llm.joins import as_text, counted_small
 from panelprep.llm.words import UPPER
-from panelprep.session import cut_lineage
+from panelprep.session import cut_lineage, write_run_table
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_TEXTS = 3        # texts of a language that must have a term
@@ -81,8 +81,9 @@ def kept_terms(docs: DataFrame) -> DataFrame:
 def _share(n: Column | str, total: Column | str, terms: Column | str) -> Column:
     """A term's share with ``n`` occurrences among ``total`` of so many ``terms``."""
     n, total, terms = (F.col(c) if isinstance(c, str) else c for c in (n, total, terms))
-    wide = F.lit(PARTS).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)")
-    return F.lit(1) + F.call_function("div", wide, F.greatest(total + terms, F.lit(1)).cast("decimal(19,0)"))
+    whole = F.greatest(total + terms, F.lit(1))
+    div = lambda kind: F.call_function("div", F.lit(PARTS).cast(kind) * (n + 1).cast(kind), whole.cast(kind))
+    return F.lit(1) + F.when(n < PARTS, div("long")).otherwise(div("decimal(19,0)"))
 
 
 def _gap(p: Column, q: Column) -> Column:
@@ -107,14 +108,11 @@ def source_gaps(terms: DataFrame, groups: DataFrame) -> DataFrame:
     """The gap of each ``source`` from each other one of its language, ``item``."""
     patterns = terms.groupBy("lang", "row").agg(F.count("*").alias("terms"))
     paths = F.transform(F.sequence(F.lit(1), F.size("row")), lambda length: F.slice("row", F.lit(1), length))
-    nodes = cut_lineage(patterns.select("lang", "terms", F.explode(paths).alias("path")).groupBy("lang", "path").agg(F.sum("terms").alias("terms"))
-                        .select("lang", "terms", F.element_at("path", -1).alias("node"), F.slice("path", F.lit(1), F.size("path") - 1).alias("above")))
-    single = nodes.groupBy("lang", "node").agg(F.sum("terms").alias("terms")).select("lang", "node.*", "terms")
-    double = (nodes.select("lang", "node", "terms", F.explode("above").alias("up")).groupBy("lang", "node", "up").agg(F.sum("terms").alias("terms"))
-              .select("lang", "terms", F.explode(F.array(F.struct(F.col("node").alias("a"), F.col("up").alias("b")),
-                                                         F.struct(F.col("up").alias("a"), F.col("node").alias("b")))).alias("_p"))
-              .select("lang", F.col("_p.a.source").alias("source"), F.col("_p.a.n").alias("n_a"),
-                      F.col("_p.b.source").alias("item"), F.col("_p.b.n").alias("n_b"), "terms"))
+    nodes = (patterns.select("lang", "terms", F.explode(paths).alias("path")).groupBy("lang", "path").agg(F.sum("terms").alias("terms"))
+             .select("lang", "terms", F.element_at("path", -1).alias("node"), F.slice("path", F.lit(1), F.size("path") - 1).alias("above")))
+    single = patterns.select("lang", "terms", F.explode("row").alias("node")).groupBy("lang", "node").agg(F.sum("terms").alias("terms")).select("lang", "node.*", "terms")
+    double = nodes.select("lang", "terms", F.col("node.source").alias("source"), F.col("node.n").alias("n_a"), F.explode("above").alias("_up")).select(
+        "lang", "terms", "source", "n_a", F.col("_up.source").alias("item"), F.col("_up.n").alias("n_b"))
 
     pairs = counted_small(_of(groups, "source").join(_of(groups, "item"), "lang").where("source <> item"))
     share = lambda n, name: _share(n, f"_{name}.total", f"_{name}.n_terms")
@@ -127,8 +125,12 @@ def source_gaps(terms: DataFrame, groups: DataFrame) -> DataFrame:
         .select("lang", "source", "item", value(_gap(p0, share("n", "item")) - _gap(p0, q0))),
     ]
     p, q = share("n_a", "source"), share("n_b", "item")
-    parts.append(double.join(pairs, ["lang", "source", "item"]).select(
-        "lang", "source", "item", value(_gap(p, q) - _gap(p, q0) - _gap(p0, q) + _gap(p0, q0))))
+    double = double.join(pairs, ["lang", "source", "item"]).select("lang", "source", "item", "terms", "_source", "_item", p.alias("p"), q.alias("q"))
+    change = lambda p, q, p0, q0: F.sum(F.col("terms") * (_gap(p, q) - _gap(p, q0) - _gap(p0, q) + _gap(p0, q0)))
+    p, q = F.col("p"), F.col("q")
+    double = double.groupBy("lang", "source", "item").agg(change(p, q, p0, q0).alias("there"), change(q, p, q0, p0).alias("back"))
+    parts += [double.select("lang", "source", "item", F.col("there").alias("value")),
+              double.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value"))]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -155,7 +157,7 @@ def audit_sources(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     Sources without kept terms are compared too; a language without any has gaps of 0.
     Repeated rows count as often as they occur. No rows give no rows."""
     docs = docs.select(as_text("lang"), as_text("source"), as_text("text"))
-    terms = cut_lineage(kept_terms(docs))
+    terms = docs.sparkSession.read.parquet(write_run_table(kept_terms(docs), "kept_terms"))
     groups = cut_lineage(profiles(docs, terms))
     rank = lambda df, part: df.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(
         Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank"))
