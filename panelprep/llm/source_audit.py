@@ -129,8 +129,9 @@ def source_gaps(terms: DataFrame, groups: DataFrame) -> DataFrame:
     change = lambda p, q, p0, q0: F.sum(F.col("terms") * (_gap(p, q) - _gap(p, q0) - _gap(p0, q) + _gap(p0, q0)))
     p, q = F.col("p"), F.col("q")
     double = double.groupBy("lang", "source", "item").agg(change(p, q, p0, q0).alias("there"), change(q, p, q0, p0).alias("back"))
-    parts += [double.select("lang", "source", "item", F.col("there").alias("value")),
-              double.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value"))]
+    parts.append(double.select("lang", F.explode(F.array(
+        F.struct("source", "item", F.col("there").alias("value")),
+        F.struct(F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value")))).alias("_v")).select("lang", "_v.*"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
