@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelprep.session import run_dir, write_run_table
+from panelprep.session import run_dir
 
 LONGEST = 2           # words in a context, at most
 FREQUENT = 5          # occurrences of a word that is a symbol by itself
@@ -46,7 +46,7 @@ END = b"\n"           # follows each text; no word can be equal to it
 
 _BLOCKS = "block long, doc_id array<long>, held_out array<boolean>, sizes array<int>, n_words int, words binary, places binary, tokens binary"
 _ASKED = "bucket long, block long, n int, keys binary, seen binary, context_seen binary, before binary"
-_FOUND = "block long, bucket long, level int, n int, seen binary, weight binary, number binary, words long, tokens long, common long, common_tokens long, spread array<long>, gains array<double>"
+_FOUND = "block long, bucket long, n int, seen binary, weight binary, number binary, words long, tokens long, common long, common_tokens long, spread array<long>, gains array<double>"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -103,12 +103,12 @@ def pack_blocks(docs: DataFrame, size: int = BLOCK) -> DataFrame:
         pack, _BLOCKS)
 
 
-def _in_buckets(blocks: DataFrame) -> DataFrame:
-    """Blocks written in the partitions in which they are joined with answers, time and
-    again, so that they are shuffled once."""
-    spark = blocks.sparkSession
+def _by_block(rows: DataFrame) -> DataFrame:
+    """``rows`` written in partitions of blocks. What is known of a block is joined time
+    and again, but shuffled only here."""
+    spark = rows.sparkSession
     parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"suffix_tree_{uuid.uuid4().hex}"
-    (blocks.repartition(parts, "block").write.bucketBy(parts, "block").option("path", run_dir(spark, "suffix_tree_blocks"))
+    (rows.repartition(parts, "block").write.bucketBy(parts, "block").option("path", run_dir(spark, "suffix_tree"))
      .option("compression", "zstd").saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name; the files stay
@@ -227,7 +227,7 @@ def _add_up(table: pa.Table, corpus: Corpus, level: int) -> pa.Table:
     for row in rows:
         mine = place[end:end + row["n"]]
         end += row["n"]
-        out.append({"block": row["block"], "bucket": row["bucket"], "level": level, "n": row["n"], "seen": _pack(seen[mine]),
+        out.append({"block": row["block"], "bucket": row["bucket"], "n": row["n"], "seen": _pack(seen[mine]),
                     "weight": _pack(weight[mine]), "number": _pack(number[mine]), **totals})
         totals = dict.fromkeys(totals)  # they count once
     return pa.Table.from_pylist(out, _schema(_FOUND))
@@ -236,7 +236,7 @@ def _add_up(table: pa.Table, corpus: Corpus, level: int) -> pa.Table:
 class Reading:
     """The tokens of a block while ever longer contexts are looked up."""
 
-    def __init__(self, row: dict, answers: list[dict], corpus: Corpus):
+    def __init__(self, row: dict, answers: list[list[dict]], corpus: Corpus):
         self.corpus, self.sizes = corpus, np.array(row["sizes"])
         self.learn = np.repeat(~np.array(row["held_out"], bool), self.sizes)
         self.answers = answers
@@ -250,7 +250,7 @@ class Reading:
             self._extend(level)
 
     def _answer(self, level: int) -> list[np.ndarray]:
-        rows = sorted((row for row in self.answers if row["level"] == level), key=lambda row: row["bucket"])
+        rows = sorted(self.answers[level], key=lambda row: row["bucket"])
         return [np.concatenate([_unpack(row[name], kind, row["n"]) for row in rows] or [np.empty(0, kind)])
                 for name, kind in (("seen", np.int64), ("weight", np.uint8), ("number", np.int64))]
 
@@ -281,13 +281,18 @@ class Reading:
                 "base_score": add(np.log10(self.word)), "score": add(np.log10(self.predicted / self.start * self.word))}
 
 
-def _with_answers(blocks: DataFrame, found: DataFrame, corpus: Corpus, use: Callable[[dict, Reading], pa.Table], schema: str) -> DataFrame:
-    def read(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _with_answers(blocks: DataFrame, found: list[DataFrame], corpus: Corpus, use: Callable[[dict, Reading], pa.Table], schema: str) -> DataFrame:
+    """``use`` applied to each block, with what was found for it so far."""
+    levels = range(len(found))
+
+    def read(block: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        return use(row, Reading(row, answers.to_pylist(), corpus))
+        return use(row, Reading(row, [row[f"found_{level}"] or [] for level in levels], corpus))
 
-    answers = found.select("block", "bucket", "level", "n", "seen", "weight", "number")
-    return blocks.drop("words").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, schema)
+    for level, answers in enumerate(found):
+        answer = F.struct("bucket", "n", "seen", "weight", "number")
+        blocks = blocks.join(answers.groupBy("block").agg(F.collect_list(answer).alias(f"found_{level}")), "block", "left")
+    return blocks.groupBy("block").applyInArrow(read, schema)
 
 
 def score_texts(docs: DataFrame, held_out: Column, longest: int = LONGEST, block: int = BLOCK, bucket: int = BUCKET,
@@ -300,34 +305,33 @@ def score_texts(docs: DataFrame, held_out: Column, longest: int = LONGEST, block
     by single words, ``score`` by the tree. Null and empty texts consist of their end.
     Repeated rows are learned and scored as often as they occur. ``block``, ``bucket`` and
     ``least_spread`` only say how the work is cut up."""
-    spark = docs.sparkSession
-    store = lambda df, name: spark.read.parquet(write_run_table(df, f"suffix_tree_{name}", compression="zstd"))
-    blocks = _in_buckets(pack_blocks(docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), block))
+    blocks = _by_block(pack_blocks(docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), block))
     size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     corpus = Corpus(buckets=1 + size // bucket)
 
     asked = blocks.drop("doc_id").mapInArrow(lambda b: _ask_words(b, corpus), _ASKED)
-    found = store(asked.groupBy("bucket").applyInArrow(lambda t: _add_up(t, corpus, 0), _FOUND), "words")
-    words, tokens, common, common_tokens = (n or 0 for n in found.agg(*map(F.sum, ("words", "tokens", "common", "common_tokens"))).first())
+    found = [_by_block(asked.groupBy("bucket").applyInArrow(lambda t: _add_up(t, corpus, 0), _FOUND))]
+    words, tokens, common, common_tokens = (n or 0 for n in found[0].agg(*map(F.sum, ("words", "tokens", "common", "common_tokens"))).first())
     share = (common_tokens + ADDED * common) / (tokens + ADDED * (words + 1))
     corpus = replace(corpus, least_spread=max(least_spread, tokens // SPREAD), tokens=tokens, words=words, common=share)
 
     ask = lambda row, reading: pa.Table.from_pylist(list(reading.question().rows(row["block"])), _schema(_ASKED))
+    texts = blocks.drop("words")
     for level in range(1, longest + 1):
         known = corpus
-        asked = _with_answers(blocks, found, known, ask, _ASKED)
-        answers = store(asked.groupBy("bucket").applyInArrow(lambda t: _add_up(t, known, level), _FOUND), f"contexts_{level}")
+        asked = _with_answers(texts, found, known, ask, _ASKED)
+        answers = _by_block(asked.groupBy("bucket").applyInArrow(lambda t: _add_up(t, known, level), _FOUND))
         # At most SPREAD contexts have so great a share of the tokens.
         gains = answers.select(F.posexplode("spread").alias("i", "context"), "gains").select(
             "context", *(F.get("gains", F.col("i") * len(WEIGHTS) + k).alias(f"g{k}") for k in range(len(WEIGHTS))))
         rows = gains.groupBy("context").agg(*(F.sum(f"g{k}") for k in range(len(WEIGHTS)))).collect()
         chosen = _chosen(np.array([row[1:] for row in rows]).reshape(-1, len(WEIGHTS)))
         corpus = replace(known, spread=(*known.spread, {row[0]: int(c) for row, c in zip(rows, chosen)}))
-        found = found.unionByName(answers)
+        found.append(answers)
 
     scores = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     final = corpus
-    out = _with_answers(blocks, found, final, lambda row, reading: pa.table(reading.scores(row), _schema(scores)), scores)
+    out = _with_answers(texts, found, final, lambda row, reading: pa.table(reading.scores(row), _schema(scores)), scores)
     return out.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
