@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.operators.ordered import weighted_quantiles
+from panelprep.session import cut_lineage
 
 COL = "column_name"
 VAL = "value"
@@ -28,15 +29,25 @@ def value_histogram(df: DataFrame, key: list[str], cols: list[str], dtype: str =
     return long.where(F.col(VAL).isNotNull()).groupBy(*key, COL, VAL).agg(F.count(F.lit(1)).alias(N))
 
 
+def _median(histogram: DataFrame, key: list[str]) -> DataFrame:
+    return weighted_quantiles(histogram, [*key, COL], VAL, N, [0.5]).select(
+        *key, COL, F.col("q")[0].alias("med"), "nv", (F.col("n_values") == 1).alias("constant"))
+
+
+def medians(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
+    """One row per ``key`` with the median of each column, as ``<col>__med``."""
+    return wide(_median(value_histogram(df, key, cols), key), key, cols, ["med"])
+
+
 def median_mad(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
     """Per ``key`` and column: ``med`` (median), ``mad`` (median of |x - med|,
     no scale factor), ``nv`` (non-null count) and ``constant`` (one distinct
     value). Even counts average the two middle values. Entities without values
     are absent.
     """
-    h = value_histogram(df, key, cols)
-    med = weighted_quantiles(h, [*key, COL], VAL, N, [0.5]).select(
-        *key, COL, F.col("q")[0].alias("med"), "nv", (F.col("n_values") == 1).alias("constant"))
+    # Both medians are counted from the histogram, which is smaller than the rows.
+    h = cut_lineage(value_histogram(df, key, cols))
+    med = cut_lineage(_median(h, key))
     dev = h.join(med.select(*key, COL, "med"), [*key, COL]).select(*key, COL, N, F.abs(F.col(VAL) - F.col("med")).alias("dev"))
     mad = weighted_quantiles(dev, [*key, COL], "dev", N, [0.5]).select(*key, COL, F.col("q")[0].alias("mad"))
     return med.join(mad, [*key, COL])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.operators import groupstats as gs
-from panelprep.operators.ordered import fill_forward_backward, running_position
+from panelprep.operators.ordered import fill_forward_backward, repair_in_order
 
 
 def fill_forward_global_backward(df: DataFrame, key: list[str], row_order: str, cols: list[str],
@@ -23,20 +23,16 @@ def fill_forward_global_backward(df: DataFrame, key: list[str], row_order: str,
     return d.drop("_rev")
 
 
-def _medians(df, key, cols):
-    return gs.wide(gs.median_mad(df, key, cols), key, cols, ["med"])
-
-
 def fill_group_median(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
     """Nulls take the entity's median."""
-    d = gs.attach(df, _medians(df, key, cols), key)
+    d = gs.attach(df, gs.medians(df, key, cols), key)
     return d.withColumns({c: F.coalesce(F.col(c), F.col(f"{c}__med")) for c in cols}).drop(
         *[f"{c}__med" for c in cols])
 
 
 def overwrite_group_median(df: DataFrame, key: list[str], cols: list[str]) -> DataFrame:
     """Every row takes the entity's median (null if it has no values)."""
-    d = gs.attach(df, _medians(df, key, cols), key)
+    d = gs.attach(df, gs.medians(df, key, cols), key)
     return d.withColumns({c: F.col(f"{c}__med") for c in cols}).drop(*[f"{c}__med" for c in cols])
 
 
@@ -99,31 +95,27 @@ def fill_from_modes(df: DataFrame, key: list[str], rules: dict[str, str]) -> Dat
     return d.withColumns(new).drop(*[f"{c}__{f}" for c in cols for f in fields])
 
 
+def set_sole_mode(df: DataFrame, key: list[str], col: str, only_nulls: bool = False) -> DataFrame:
+    """Rows of entities with exactly one mode take it (only their nulls with ``only_nulls``)."""
+    d = gs.attach(df, _modes(df, key, [col], "string", ["n_modes", "min_mode"]), key)
+    mode = F.when(F.col(f"{col}__n_modes") == 1, F.col(f"{col}__min_mode").cast(df.schema[col].dataType))
+    new = F.coalesce(F.col(col), mode) if only_nulls else F.coalesce(mode, F.col(col))
+    return d.withColumn(col, new).drop(f"{col}__n_modes", f"{col}__min_mode")
+
+
 def mode_or_neighbour_fill(df: DataFrame, key: list[str], order: list[str], col: str,
                            only_nulls: bool = False) -> DataFrame:
     """With exactly one mode the entity's rows take it (only its nulls with
     ``only_nulls``); otherwise nulls are filled from neighbouring rows."""
-    d = gs.attach(df, _modes(df, key, [col], "string", ["n_modes", "min_mode"]), key)
-    d = fill_forward_backward(d.withColumn("_orig", F.col(col)), key, order, [col])
-    single = F.col(f"{col}__n_modes") == 1
-    mode_val = F.col(f"{col}__min_mode")
-    if only_nulls:
-        new = F.when(F.col("_orig").isNull() & single, mode_val).otherwise(F.col(col))
-    else:
-        new = F.when(single, mode_val).otherwise(F.col(col))
-    return d.withColumn(col, new).drop("_orig", f"{col}__n_modes", f"{col}__min_mode")
+    # Entities that took their mode have no nulls left to fill.
+    return fill_forward_backward(set_sole_mode(df, key, col, only_nulls), key, order, [col])
 
 
 def rebuild_counter(df: DataFrame, key: list[str], order: list[str], col: str) -> DataFrame:
     """Overwrite with ``m + (pos - p)``: ``pos`` numbers the entity's rows in
     order, ``m`` is its smallest value and ``p`` the first position holding
     it. Entities without values give null."""
-    d = running_position(df, key, order, "_pos")
-    anchor = (d.where(F.col(col).isNotNull()).groupBy(*key)
-              .agg(F.min(F.struct(F.col(col).alias("m"), F.col("_pos").alias("p"))).alias("_a")))
-    d = d.join(anchor, key, "left")
-    out = (F.col("_a.m") + (F.col("_pos") - F.col("_a.p"))).cast(df.schema[col].dataType)
-    return d.withColumn(col, out).drop("_pos", "_a")
+    return repair_in_order(df, key, order, [], [col])
 
 
 def restore_emptied_groups(df: DataFrame, key: list[str], col: str, original: str,
@@ -152,7 +144,7 @@ def reconcile_pair(df: DataFrame, key: list[str], order: list[str], a: str, b: s
     filled = fill_forward_backward(d.withColumn("_b0", F.col(b)), [*key, a], order, [b])
     d = filled.withColumn(b, F.when(F.col(a).isNotNull(), F.col(b)).otherwise(F.col("_b0"))).drop("_b0")
     d = d.withColumn(a, F.when(F.col(b).isNull(), F.lit(None)).otherwise(F.col(a)))
-    d = gs.attach(d, _medians(d, key, [a]), key)
+    d = gs.attach(d, gs.medians(d, key, [a]), key)
     rel = safe_divide(F.col(a) - F.col(f"{a}__med"), F.col(f"{a}__med"))
     far = F.coalesce(rel > max_rel, F.lit(False))
     d = d.withColumns({a: F.when(far, F.lit(None)).otherwise(F.col(a)),
@@ -164,5 +156,5 @@ __all__ = [
     "fill_forward_backward", "fill_forward_global_backward", "fill_group_median",
     "fill_from_modes", "fill_group_mode", "fill_mean_of_modes", "fill_median_of_modes", "mode_or_neighbour_fill",
     "overwrite_group_median", "overwrite_group_mode", "rebuild_counter",
-    "reconcile_pair", "restore_emptied_groups",
+    "reconcile_pair", "repair_in_order", "set_sole_mode", "restore_emptied_groups",
 ]

@@ -46,13 +46,17 @@ def _join_small(d: DataFrame, small: DataFrame, key: list[str], how: str) -> Dat
     return d.join(F.broadcast(small), same, how).drop(*[f"_b_{c}" for c in [PIECE, *key]])
 
 
+def _border_rows(d: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of the first and the last entity of each piece."""
+    if not key:
+        return d
+    ends = d.groupBy(PIECE).agg(F.array_distinct(F.array(F.min(F.struct(*key)), F.max(F.struct(*key)))).alias("_e"))
+    return _join_small(d, ends.select(PIECE, F.explode("_e").alias("_e")).select(PIECE, "_e.*"), key, "left_semi")
+
+
 def _border_sums(d: DataFrame, key: list[str], aggs: list[Column]) -> DataFrame:
     """``aggs`` for the first and the last entity of each piece, by piece and key."""
-    if key:
-        ends = d.groupBy(PIECE).agg(F.array_distinct(F.array(F.min(F.struct(*key)), F.max(F.struct(*key)))).alias("_e"))
-        ends = ends.select(PIECE, F.explode("_e").alias("_e")).select(PIECE, "_e.*")
-        d = _join_small(d, ends, key, "left_semi")
-    return d.groupBy(PIECE, *key).agg(*aggs)
+    return _border_rows(d, key).groupBy(PIECE, *key).agg(*aggs)
 
 
 def _with_carry(d: DataFrame, carry: DataFrame, key: list[str]) -> DataFrame:
@@ -65,34 +69,62 @@ def _done(out: DataFrame, df: DataFrame) -> DataFrame:
     return out if PIECE in df.columns else out.drop(PIECE)
 
 
-def fill_forward_backward(df: DataFrame, key: list[str], order: list[str], cols: list[str], *,
-                          backward: bool = True, partitions: int | None = None) -> DataFrame:
-    """A null takes the nearest earlier non-null value of its entity in
-    ``order``; with ``backward``, else the nearest later one.
+def repair_in_order(df: DataFrame, key: list[str], order: list[str], fill: list[str], counters: tuple[str, ...] | list[str] = (), *,
+                    backward: bool = True, partitions: int | None = None) -> DataFrame:
+    """Repairs any number of columns in one pass over the ordered rows.
 
-    Observed values never change and entities without values stay null.
+    In ``fill``, a null takes the nearest earlier non-null value of its entity in
+    ``order``; with ``backward``, else the nearest later one. Observed values never
+    change. In ``counters``, every value becomes ``m + (pos - p)``: ``pos`` numbers the
+    entity's rows, ``m`` is its smallest value and ``p`` the first position that holds
+    it. Entities without values stay null in both.
     """
     d = in_pieces(df, key, order, partitions)
     aggs = []
-    for i, c in enumerate(cols):
+    for i, c in enumerate(fill):
         seen = F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v")))
         aggs += [F.max(seen).alias(f"_l{i}"), F.min(seen).alias(f"_f{i}")]
-    pieces = Window.partitionBy(*key).orderBy(PIECE)
-    earlier, later = pieces.rowsBetween(Window.unboundedPreceding, -1), pieces.rowsBetween(1, Window.unboundedFollowing)
-    carry = _border_sums(d, key, aggs).select(PIECE, *key, *[c for i in range(len(cols)) for c in (
-        F.last(F.col(f"_l{i}.v"), True).over(earlier).alias(f"_cf{i}"),
-        F.first(F.col(f"_f{i}.v"), True).over(later).alias(f"_cb{i}"))])
-    d = _with_carry(d, carry, key)
     rows = Window.partitionBy(PIECE, *key).orderBy(*order)
     before = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    border, smallest = _border_rows(d, key), lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("m"), F.col("_pos").alias("p"))))
+    if counters:
+        border = border.withColumn("_pos", F.row_number().over(rows).cast("long"))
+        aggs += [F.count("*").alias("_n"), *(smallest(c).alias(f"_a{j}") for j, c in enumerate(counters))]
+    carry = border.groupBy(PIECE, *key).agg(*aggs)
+
+    pieces = Window.partitionBy(*key).orderBy(PIECE)
+    earlier, later = pieces.rowsBetween(Window.unboundedPreceding, -1), pieces.rowsBetween(1, Window.unboundedFollowing)
+    every = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = [c for i in range(len(fill)) for c in (
+        F.last(F.col(f"_l{i}.v"), True).over(earlier).alias(f"_cf{i}"), F.first(F.col(f"_f{i}.v"), True).over(later).alias(f"_cb{i}"))]
+    if counters:
+        carry = carry.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        first = lambda j: F.when(F.col(f"_a{j}").isNotNull(), F.struct(F.col(f"_a{j}.m").alias("m"), (F.col(f"_a{j}.p") + F.col("_off")).alias("p")))
+        kept += ["_off", *(F.min(first(j)).over(every).alias(f"_ca{j}") for j in range(len(counters)))]
+    carry = carry.select(PIECE, *key, *kept)
+
+    d = _with_carry(d, carry, key)
     new = {}
-    for i, c in enumerate(cols):
+    for i, c in enumerate(fill):
         parts = [F.col(c), F.last(c, ignorenulls=True).over(before), F.col(f"_cf{i}")]
         if backward:
             parts += [F.first(c, ignorenulls=True).over(whole), F.col(f"_cb{i}")]
         new[c] = F.coalesce(*parts)
-    return _done(d.withColumns(new).drop(*[f"_c{x}{i}" for x in "fb" for i in range(len(cols))]), df)
+    if counters:
+        d = d.withColumn("_pos", F.row_number().over(rows) + F.coalesce("_off", F.lit(0)))
+    for j, c in enumerate(counters):
+        anchor = F.coalesce(F.col(f"_ca{j}"), smallest(c).over(whole))
+        new[c] = (anchor.m + (F.col("_pos") - anchor.p)).cast(df.schema[c].dataType)
+    extra = [f"_c{x}{i}" for x in "fb" for i in range(len(fill))] + [f"_ca{j}" for j in range(len(counters))]
+    return _done(d.withColumns(new).drop("_off", "_pos", *extra), df)
+
+
+def fill_forward_backward(df: DataFrame, key: list[str], order: list[str], cols: list[str], *,
+                          backward: bool = True, partitions: int | None = None) -> DataFrame:
+    """A null takes the nearest earlier non-null value of its entity in
+    ``order``; with ``backward``, else the nearest later one."""
+    return repair_in_order(df, key, order, cols, backward=backward, partitions=partitions)
 
 
 def previous_values(df: DataFrame, key: list[str], order: list[str], cols: list[str], *,

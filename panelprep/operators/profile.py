@@ -9,11 +9,12 @@ over tasks; ``approx=True`` switches to ``percentile_approx`` sketches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.text import nan_to_null
-from panelprep.operators.ordered import global_position, weighted_quantiles
+from panelprep.operators.ordered import global_position, running_position, weighted_quantiles
+from panelprep.session import cut_lineage
 
 COL = "column_name"
 VAL = "value"
@@ -68,7 +69,8 @@ def quantile_table(long: DataFrame, probs: list[float], group: list[str] | None
         return v.groupBy(*group).agg(
             F.percentile_approx(VAL, probs, accuracy).cast("array<double>").alias("q"),
             F.count(VAL).alias("count"), F.min(VAL).alias("min"), F.max(VAL).alias("max"))
-    q = weighted_quantiles(_histogram(long, group), group, VAL, "_w", probs)
+    # Finding ranges, writing them and counting each read the histogram.
+    q = weighted_quantiles(cut_lineage(_histogram(long, group)), group, VAL, "_w", probs)
     return q.select(*group, "q", F.col("nv").alias("count"), "min", "max")
 
 
@@ -114,11 +116,25 @@ def distinct_count(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Frequency, share and rank (n descending, then value) of each non-null value."""
-    h = _histogram(unpivot_values(df, cols, "string"), [COL]).withColumnRenamed("_w", "n")
-    w = Window.partitionBy(COL)
-    return h.select(COL, VAL, "n", (F.col("n") / F.sum("n").over(w)).alias("share"),
-                    F.row_number().over(w.orderBy(F.desc("n"), F.asc(VAL))).cast("int").alias("rank"))
+    """Frequency, share and rank (n descending, then value) of each non-null value.
+    Ranks are counted along a split scan, so no task holds all values of a column."""
+    h = cut_lineage(_histogram(unpivot_values(df, cols, "string"), [COL]).select(COL, VAL, F.col("_w").alias("n"), (-F.col("_w")).alias("_least")))
+    totals = h.groupBy(COL).agg(F.sum("n").alias("_all"))  # one row a column
+    return running_position(h, [COL], ["_least", VAL], "rank").join(F.broadcast(totals), COL).select(
+        COL, VAL, "n", (F.col("n") / F.col("_all")).alias("share"), F.col("rank").cast("int"))
+
+
+def column_repeats(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Nulls (NaN included), distinct values and repeated values of each column, all
+    from one histogram."""
+    cols = cols or df.columns
+    text = lambda c: F.when(_clean(df, c) == 0, F.lit("0")).otherwise(_clean(df, c).cast("string")) if df.schema[c].dataType.simpleString() in ("double", "float") \
+        else F.col(c).cast("string")
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias(COL), text(c).alias(VAL)) for c in cols])).alias("_kv")).select("_kv.*")
+    one = F.when(F.col(VAL).isNotNull(), 1)
+    return long.groupBy(COL, VAL).agg(F.count("*").alias("_w")).groupBy(COL).agg(
+        F.coalesce(F.sum(F.when(F.col(VAL).isNull(), F.col("_w"))), F.lit(0)).alias("nulls"), F.count(one).alias("n_distinct"),
+        (F.coalesce(F.sum(one * F.col("_w")), F.lit(0)) - F.count(one)).alias("n_repeated"))
 
 
 def non_digit_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -130,15 +146,11 @@ def non_digit_values(df: DataFrame, cols: list[str]) -> DataFrame:
 def pattern_audit(df: DataFrame, patterns: dict[str, str], matching: bool = False) -> DataFrame:
     """Distinct non-null values that fail (or, with ``matching``, pass) a full
     match of the column's pattern."""
-    parts = []
+    found = []
     for c, p in patterns.items():
         ok = F.col(c).rlike(r"\A(?:" + p + r")\z")
-        parts.append(df.select(F.lit(c).alias(COL), F.col(c).cast("string").alias(VAL))
-                     .where(F.col(VAL).isNotNull() & (ok if matching else ~ok)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        found.append(F.when(ok if matching else ~ok, F.struct(F.lit(c).alias(COL), F.col(c).cast("string").alias(VAL))))
+    return df.select(F.explode(F.array_compact(F.array(*found))).alias("_f")).select("_f.*").distinct()
 
 
 def contains_audit(df: DataFrame, col: str, pattern: str, literal: bool = True) -> DataFrame:
@@ -259,7 +271,6 @@ def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     spark = df.sparkSession
     d = df.select(*[_clean(df, c).cast("double").alias(c) for c in cols])
     # Every row set and rank table reads these columns again: compute them once.
-    from panelprep.session import cut_lineage
     d = cut_lineage(d)
     nulls = d.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first().asDict()
     nullable = {c for c in cols if nulls[c] > 0}

@@ -23,9 +23,8 @@ from panelprep.operators import impute as im
 from panelprep.operators import masks as mk
 from panelprep.operators import outliers as ol
 from panelprep.operators import profile as pf
-from panelprep.operators.ordered import in_pieces
 from panelprep.plans import common as cm
-from panelprep.plans.repairs import INCOME_MAX_REL, delayed_payments_masked, restore_emi_scored
+from panelprep.plans.repairs import INCOME_MAX_REL, mask_emi, restore_emi
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
 from panelprep.session import cut_lineage, write_run_table
 from panelprep.sources.csv_files import read_csv, write_csv
@@ -69,8 +68,9 @@ def clean_quick_frame(df: DataFrame, key: list[str] | None = None,
         "Credit_Utilization_Ratio", "Payment_of_Min_Amount",
         cm.unplaceholder("Payment_Behaviour").alias("Payment_Behaviour"),
         coerce_numeric("Monthly_Balance").alias("Monthly_Balance"), "Credit_Score")
-    d = im.fill_forward_backward(d, key, order, QUICK_FILLED)
+    # The medians come first: they read the panel, not the result of the fills.
     d = im.fill_group_median(d, key, ["Interest_Rate"])
+    d = im.fill_forward_backward(d, key, order, QUICK_FILLED)
     d = d.withColumn("Income_to_Salary", ratio_feature("Annual_Income", "Monthly_Inhand_Salary"))
     return d.select(*keep, *[F.col(n).cast(t).alias(n) for n, t in QUICK_COLUMNS])
 
@@ -86,9 +86,9 @@ def clean_starter_frame(df: DataFrame) -> DataFrame:
         mk.range_mask("Num_Credit_Card", hi=cm.CARDS_MAX).alias("Num_Credit_Card"),
         mk.range_mask("Interest_Rate", hi=cm.RATE_MAX).cast("double").alias("Interest_Rate"),
         cm.unplaceholder("Credit_Mix").alias("Credit_Mix"), "Credit_Utilization_Ratio", "Credit_Score")
+    d = im.overwrite_group_median(d, key, ["Interest_Rate"])
     d = im.fill_forward_backward(d, key, order, ["Age", "Occupation", "Annual_Income", "Monthly_Inhand_Salary",
                                                  "Num_Credit_Card", "Credit_Mix"])
-    d = im.overwrite_group_median(d, key, ["Interest_Rate"])
     return d.select(*STARTER_COLUMNS)
 
 
@@ -158,7 +158,8 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
         cm.unplaceholder("Occupation").alias("Occupation"), cm.income().alias("Annual_Income"),
         cm.salary().alias("Monthly_Inhand_Salary"), cm.bank_accounts().alias("Num_Bank_Accounts"),
         "Num_Credit_Card", F.col("Interest_Rate").cast("double").alias("Interest_Rate"),
-        count_from_list("Type_of_Loan").alias("Num_of_Loan"), "Delay_from_due_date", "Num_of_Delayed_Payment",
+        count_from_list("Type_of_Loan").alias("Num_of_Loan"), "Delay_from_due_date",
+        cm.stripped("Num_of_Delayed_Payment", "int").alias("Num_of_Delayed_Payment"),
         cm.unplaceholder("Changed_Credit_Limit").try_cast("double").alias("Changed_Credit_Limit"),
         cm.inquiries().alias("Num_Credit_Inquiries"), cm.unplaceholder("Credit_Mix").alias("Credit_Mix"),
         cm.stripped("Outstanding_Debt", "double").alias("Outstanding_Debt"), "Credit_Utilization_Ratio",
@@ -170,22 +171,20 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
         cm.unplaceholder("Payment_Behaviour").alias("Payment_Behaviour"),
         cm.unplaceholder("Monthly_Balance").try_cast("double").alias("Monthly_Balance"), "Credit_Score",
         *[s.alias(f"Last_Loan_{i + 1}") for i, s in enumerate(slots)])
-    # One set of per-customer medians and MADs scores the three masked
-    # columns and EMI; EMI's masks come after the other columns' masks,
-    # which do not change it.
+    # One set of per-customer medians and MADs scores the three masked columns and
+    # EMI, and one scan finds the fences of three columns.
     emi = "Total_EMI_per_month"
     d = ol.median_standardize(d, key, [*FULL_MAD_RULES, emi], suffix="__s")
-    d = ol.apply_score_masks(d, FULL_MAD_RULES, suffix="__s")
-    d = delayed_payments_masked(d)
-    d = ol.mask_iqr_outliers(d, ["Num_Credit_Inquiries"], floor=0)
-    d = restore_emi_scored(d, emi + "__s")
+    d = mask_emi(ol.apply_score_masks(d, FULL_MAD_RULES, suffix="__s"), emi + "__s")
+    d = ol.mask_iqr_outliers(d, ["Num_of_Delayed_Payment", "Num_Credit_Inquiries", emi],
+                             floor={"Num_of_Delayed_Payment": 0, "Num_Credit_Inquiries": 0})
+    d = restore_emi(d, emi + "__s")
     # Each repair joins per-customer statistics back to the rows; cutting the
     # lineage between stages keeps the plan small and makes a lost executor
     # recompute one stage, not the whole chain.
     d = cut_lineage(d)
     d = im.reconcile_pair(d, key, order, "Annual_Income", "Monthly_Inhand_Salary", INCOME_MAX_REL)
-    med = gs.wide(gs.median_mad(d, key, ["Interest_Rate", "Amount_invested_monthly", "Monthly_Balance"]),
-                  key, ["Interest_Rate", "Amount_invested_monthly", "Monthly_Balance"], ["med"])
+    med = gs.medians(d, key, ["Interest_Rate", "Amount_invested_monthly", "Monthly_Balance"])
     d = gs.attach(d, med, key).withColumns({
         "Interest_Rate": F.col("Interest_Rate__med"),
         "Amount_invested_monthly": F.coalesce("Amount_invested_monthly", "Amount_invested_monthly__med"),
@@ -194,11 +193,9 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
     d = cut_lineage(d)
     d = im.fill_from_modes(d, key, {"Num_of_Delayed_Payment": "median_trunc", "Changed_Credit_Limit": "mean",
                                     "Payment_of_Min_Amount": "min"})
-    # The scans in month order share one set of pieces, written once.
-    d = in_pieces(d, key, order)
-    d = im.fill_forward_backward(d, key, order, FULL_FILLED)
-    d = im.mode_or_neighbour_fill(d, key, order, "Payment_Behaviour")
-    d = im.rebuild_counter(d, key, order, "Credit_History_Age")
+    d = im.set_sole_mode(d, key, "Payment_Behaviour")
+    # Everything that needs the month order is repaired in one pass.
+    d = im.repair_in_order(d, key, order, [*FULL_FILLED, "Payment_Behaviour"], ["Credit_History_Age"])
     d = d.withColumn("Payment_of_Min_Amount",
                      map_values("Payment_of_Min_Amount", {v: k for k, v in MIN_PAYMENT_CODES.items()}))
     return d.select("row_id", *full_columns(width))
@@ -207,7 +204,9 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
 def write_full_csv(df: DataFrame, seed: int = 42) -> str:
     """Write the fully cleaned rows as CSV in a seeded random order."""
     from panelprep.operators.relational import seeded_hash
-    shuffled = df.orderBy(seeded_hash(["row_id", "Customer_ID"], seed), "row_id").drop("row_id")
+    # Dealt and then sorted by a random number, the rows of all files together are shuffled.
+    place = seeded_hash(["row_id", "Customer_ID"], seed)
+    shuffled = df.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place", "row_id").drop("row_id", "_place")
     return write_csv(shuffled, "clean_full")
 
 
@@ -222,16 +221,10 @@ def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and repeated values per column of the fully
     cleaned panel, plus whole-row repeats, to show what cleaning left."""
-    # Four profiles read the cleaned rows: materialize them once.
+    # Two profiles read the cleaned rows: materialize them once.
     d = cut_lineage(clean_full_frame(read_panel(spark, data_dir)).drop("row_id"))
-    cols = d.columns
-    nulls = pf.null_counts(d, cols)
-    distinct = pf.distinct_count(d, cols)
-    non_null = pf.table_profile(d).select(F.col("column_name"), "non_null", "n_rows")
-    out = nulls.join(distinct, "column_name").join(non_null, "column_name")
+    per_col = pf.column_repeats(d)
     rows = pf.duplicate_count(d)
-    per_col = out.select("column_name", "nulls", "n_distinct",
-                         (F.col("non_null") - F.col("n_distinct")).alias("n_repeated"))
     whole = rows.select(F.lit("<all columns>").alias("column_name"), F.lit(None).cast("bigint").alias("nulls"),
                         "n_distinct", F.col("n_duplicates").alias("n_repeated"))
     return per_col.unionByName(whole)

@@ -12,7 +12,6 @@ from panelprep.operators import groupstats as gs
 from panelprep.operators import impute as im
 from panelprep.operators import masks as mk
 from panelprep.operators import outliers as ol
-from panelprep.operators.profile import upper_fences
 from panelprep.operators.relational import update_from
 from panelprep.plans import common as cm
 from panelprep.plans.transforms import MIN_PAYMENT_CODES
@@ -136,10 +135,7 @@ def fill_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def delayed_payments_masked(d: DataFrame) -> DataFrame:
     """Delayed payments as integers, null below 0 or above the table-wide upper fence."""
     d = d.withColumn("Num_of_Delayed_Payment", cm.stripped("Num_of_Delayed_Payment", "int"))
-    fence = upper_fences(d, ["Num_of_Delayed_Payment"])["Num_of_Delayed_Payment"]
-    x = F.col("Num_of_Delayed_Payment")
-    bad = (x < 0) | (x > F.lit(fence)) if fence is not None else (x < 0)
-    return d.withColumn("Num_of_Delayed_Payment", F.when(~bad, x))
+    return ol.mask_iqr_outliers(d, ["Num_of_Delayed_Payment"], floor=0)
 
 
 def fill_median_of_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,30 +173,25 @@ def rebuild_history_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("row_id", "Customer_ID", "Credit_History_Months")
 
 
-def restore_emi(d: DataFrame) -> DataFrame:
-    """Mask EMI outliers by score and fence; customers left empty get
-    their not-extreme original amounts back."""
+def mask_emi(d: DataFrame, score: str) -> DataFrame:
+    """EMI with a median score (in column ``score``) beyond the limit to null; the
+    amounts stay in ``_orig``."""
     emi = "Total_EMI_per_month"
-    d = ol.median_standardize(d, KEY, [emi], suffix="_s0")
-    return restore_emi_scored(d, emi + "_s0")
+    return d.withColumns({"_orig": F.col(emi), emi: F.when(F.col(score) > EMI_MASK_SCORE, F.lit(None)).otherwise(F.col(emi))})
 
 
-def restore_emi_scored(d: DataFrame, score: str) -> DataFrame:
-    """:func:`restore_emi` with the EMI median scores already in column
-    ``score`` (computed together with other columns' scores); drops it."""
-    emi = "Total_EMI_per_month"
-    d = d.withColumn("_orig", F.col(emi))
-    d = d.withColumn(emi, F.when(F.col(score) > EMI_MASK_SCORE, F.lit(None)).otherwise(F.col(emi)))
-    d = ol.mask_iqr_outliers(d, [emi])
-    d = im.restore_emptied_groups(d, KEY, emi, "_orig", score, EMI_RESTORE_SCORE)
-    return d.drop("_orig", score)
+def restore_emi(d: DataFrame, score: str) -> DataFrame:
+    """Customers that the masks left without EMI get their not-extreme amounts back."""
+    return im.restore_emptied_groups(d, KEY, "Total_EMI_per_month", "_orig", score, EMI_RESTORE_SCORE).drop("_orig", score)
 
 
 def restore_emptied_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """EMI outliers masked, emptied customers restored."""
     d = read_panel(spark, data_dir).select(
         "row_id", "Customer_ID", nan_to_null(F.col("Total_EMI_per_month")).alias("Total_EMI_per_month"))
-    return restore_emi(d).select("row_id", "Customer_ID", "Total_EMI_per_month")
+    emi = "Total_EMI_per_month"
+    d = mask_emi(ol.median_standardize(d, KEY, [emi]), f"{emi}_score")
+    return restore_emi(ol.mask_iqr_outliers(d, [emi]), f"{emi}_score").select("row_id", "Customer_ID", emi)
 
 
 def reconcile_income_salary(spark: SparkSession, data_dir: str) -> DataFrame:
