@@ -26,7 +26,7 @@ from panelprep.operators import profile as pf
 from panelprep.plans import common as cm
 from panelprep.plans.repairs import INCOME_MAX_REL, mask_emi, restore_emi
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
-from panelprep.session import cut_lineage, write_run_table
+from panelprep.session import cut_lineage, write_output
 from panelprep.sources.csv_files import read_csv, write_csv
 from panelprep.sources.tables import read_panel
 
@@ -124,7 +124,7 @@ def changed_cells(panel: DataFrame) -> DataFrame:
 
 def cell_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail of the quick clean, written as a table."""
-    return spark.read.parquet(write_run_table(changed_cells(read_panel(spark, data_dir)), "cell_repair_log"))
+    return spark.read.parquet(write_output(changed_cells(read_panel(spark, data_dir)), "cell_repair_log", data_dir))
 
 
 def clean_starter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,20 +201,20 @@ def clean_full_frame(df: DataFrame) -> DataFrame:
     return d.select("row_id", *full_columns(width))
 
 
-def write_full_csv(df: DataFrame, seed: int = 42) -> str:
+def write_full_csv(df: DataFrame, source: str, seed: int = 42) -> str:
     """Write the fully cleaned rows as CSV in a seeded random order."""
     from panelprep.operators.relational import seeded_hash
     # Dealt and then sorted by a random number, the rows of all files together are shuffled.
     place = seeded_hash(["row_id", "Customer_ID"], seed)
     shuffled = df.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place", "row_id").drop("row_id", "_place")
-    return write_csv(shuffled, "clean_full")
+    return write_csv(shuffled, "clean_full", source)
 
 
 def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full clean to 32 columns, shuffled and written as CSV; the written rows."""
     d = clean_full_frame(read_panel(spark, data_dir))
     schema = d.drop("row_id").schema
-    path = write_full_csv(d)
+    path = write_full_csv(d, data_dir)
     return read_csv(spark, path, schema)
 
 
@@ -233,5 +233,5 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quick-cleaned panel as CSV with a header and read it back."""
     d = clean_quick_frame(read_panel(spark, data_dir))
-    path = write_csv(d, "export_clean_csv")
+    path = write_csv(d, "export_clean_csv", data_dir)
     return read_csv(spark, path, QUICK_SCHEMA)

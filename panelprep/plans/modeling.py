@@ -3,7 +3,7 @@
 The stand-in baseline (credit mix predicts the score) gives the metric jobs
 a fixed, model-free input; the network jobs fit scaling and categories on
 training rows only, train MLlib's multilayer perceptron and write their
-predictions and metric reports to fresh run folders.
+predictions and metric reports to the job's output folder.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from panelprep.operators.relational import head_rows
 from panelprep.plans import common as cm
 from panelprep.plans.cleaning import clean_quick_frame, clean_starter_frame
 from panelprep.schema import CLASSES, MIX_BASELINE
-from panelprep.session import latest_run, run_dir
+from panelprep.session import cut_lineage, publish, run_dir
 from panelprep.sources.tables import read_panel
 
 APP_NUMERIC = ["Annual_Income", "Monthly_Inhand_Salary", "Interest_Rate", "Income_to_Salary", "Outstanding_Debt",
@@ -84,7 +84,8 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-preset feature arrays of the quick-cleaned panel."""
-    d = clean_quick_frame(read_panel(spark, data_dir))
+    # Both fits and the features read the cleaned rows.
+    d = cut_lineage(clean_quick_frame(read_panel(spark, data_dir)))
     return ft.assemble_features(d, APP_NUMERIC, APP_CATEGORICAL).select("ID", "features")
 
 
@@ -96,15 +97,15 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit-mix baseline predictions for the holdout IDs, written as a CSV folder with
-    the header ``ID,Prediction`` and read back from the last run that finished."""
+    the header ``ID,Prediction`` and read back from there."""
     panel = read_panel(spark, data_dir)
     predicted = F.coalesce(map_values("Credit_Mix", MIX_BASELINE), F.lit("Good"))
     # Copies of a row agree; where an ID has other versions, the smallest label holds.
     labels = panel.groupBy("ID").agg(F.min(predicted).alias("Prediction"))
     holdout = ft.train_test_split(labels, "ID", TEST_SHARE, SPLIT_SEED).where("is_test").select("ID", "Prediction")
-    holdout.write.option("header", "true").csv(f"{run_dir(spark, 'write_predictions')}/predictions")
-    return spark.read.schema("ID string, Prediction string").option("header", "true").csv(
-        latest_run(spark, "write_predictions", "predictions"))
+    out = run_dir(spark, "write_predictions")
+    holdout.write.option("header", "true").csv(f"{out}/predictions")
+    return read_predictions(spark, publish(spark, out, "write_predictions", data_dir))
 
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +174,6 @@ def fit_and_score(data: DataFrame, numeric: list[str], categorical: list[str], h
         d = ft.split_entities(data, by, TEST_SHARE, SPLIT_SEED)
     else:
         d = ft.train_test_split(data, split_key, TEST_SHARE, SPLIT_SEED)
-    from panelprep.session import cut_lineage
     d = cut_lineage(d)
     train = d.where(~F.col("is_test"))
     scale = ft.fit_standard_scale(train, numeric) if numeric else {}
@@ -195,18 +195,23 @@ def evaluate(test: DataFrame) -> dict:
     return m
 
 
-def _write_outputs(spark: SparkSession, name: str, test: DataFrame, report: dict) -> str:
-    out = run_dir(spark, name)
+def write_scores(spark: SparkSession, out: str, test: DataFrame, report: dict) -> None:
+    """Predictions and the report of one run, below the folder ``out``."""
     test.select("ID", "Prediction").write.option("header", "true").csv(f"{out}/predictions")
     spark.createDataFrame([(json.dumps(report, sort_keys=True, default=str),)], "report string") \
         .coalesce(1).write.text(f"{out}/report")
-    return out
 
 
-def _read_predictions(spark: SparkSession, out: str) -> DataFrame:
+def read_predictions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema("ID string, Prediction string").option("header", "true").csv(f"{out}/predictions")
 
 
+def _publish_scores(spark: SparkSession, name: str, source: str, test: DataFrame, report: dict) -> DataFrame:
+    out = run_dir(spark, name)
+    write_scores(spark, out, test, report)
+    return read_predictions(spark, publish(spark, out, name, source))
+
+
 def score_app(panel: DataFrame, key: list[str] | None = None, order: list[str] | None = None,
               by: str | None = None) -> tuple[DataFrame, dict]:
     """Quick clean, usable rows, split, the app network; test rows and report."""
@@ -216,7 +221,6 @@ def score_app(panel: DataFrame, key: list[str] | None = None, order: list[str] |
     data, n, left_out = usable_rows(q, [*APP_NUMERIC, "Credit_Score"])
     preset = ml.PRESETS["app"]
     test, params = fit_and_score(data, APP_NUMERIC, APP_CATEGORICAL, preset["hidden"], preset["max_iter"], by=by)
-    from panelprep.session import cut_lineage
     test = cut_lineage(test)
     report = {"distinct_rows": n, "left_out_for_nulls": left_out, **evaluate(test),
               "n_features": params["n_features"]}
@@ -226,7 +230,7 @@ def score_app(panel: DataFrame, key: list[str] | None = None, order: list[str] |
 def train_score_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """App network trained on the quick-cleaned panel; holdout predictions."""
     test, report = score_app(read_panel(spark, data_dir))
-    return _read_predictions(spark, _write_outputs(spark, "train_score_app", test, report))
+    return _publish_scores(spark, "train_score_app", data_dir, test, report)
 
 
 def predict_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +243,7 @@ def predict_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame
 def train_score_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """App network with whole customers held out."""
     test, report = score_app(read_panel(spark, data_dir), by="Customer_ID")
-    return _read_predictions(spark, _write_outputs(spark, "train_score_by_customer", test, report))
+    return _publish_scores(spark, "train_score_by_customer", data_dir, test, report)
 
 
 def train_score_starter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +252,7 @@ def train_score_starter(spark: SparkSession, data_dir: str) -> DataFrame:
     data, n, left_out = usable_rows(s, ["Occupation", "Credit_Mix", "Credit_Score"])
     preset = ml.PRESETS["starter"]
     test, params = fit_and_score(data, [], APP_CATEGORICAL, preset["hidden"], preset["max_iter"])
-    from panelprep.session import cut_lineage
     test = cut_lineage(test)
     report = {"distinct_rows": n, "left_out_for_nulls": left_out, **evaluate(test),
               "n_features": params["n_features"]}
-    return _read_predictions(spark, _write_outputs(spark, "train_score_starter", test, report))
+    return _publish_scores(spark, "train_score_starter", data_dir, test, report)

@@ -16,6 +16,7 @@ from panelprep.operators.relational import update_from
 from panelprep.plans import common as cm
 from panelprep.plans.transforms import MIN_PAYMENT_CODES
 from panelprep.schema import PANEL_COLUMNS
+from panelprep.session import write_output
 from panelprep.sources.tables import read_masks, read_panel, read_resent, read_skewed_panel
 
 KEY = cm.CUSTOMER_KEY
@@ -249,6 +250,5 @@ def merge_resent(panel: DataFrame, resent: DataFrame) -> DataFrame:
 
 def upsert_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel merged with its late corrected copies, written as a table."""
-    from panelprep.session import write_run_table
     merged = merge_resent(read_panel(spark, data_dir), read_resent(spark, data_dir))
-    return spark.read.parquet(write_run_table(merged, "upsert_resent_rows"))
+    return spark.read.parquet(write_output(merged, "upsert_resent_rows", data_dir))

@@ -58,15 +58,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{job_dir(spark, name)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_run(spark: SparkSession, name: str, part: str = "") -> str | None:
-    """Folder of the last run of job ``name`` that finished writing (its table
-    ``part``, if given); null without one. What a stopped run left is passed over."""
-    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    done = fs.Path("/".join(filter(None, [job_dir(spark, name), "run-*", part, "_SUCCESS"])))
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return max((f.getPath().getParent().toString() for f in found or []), default=None)
-
-
 def cut_lineage(df):
     """Materialize ``df`` to the shared checkpoint folder and return it.
 
@@ -86,8 +77,7 @@ def write_run_table(df, name: str, fmt: str = "parquet", **options):
     """Write ``df`` to a fresh run folder of job ``name`` and read it back.
 
     Every run writes a new folder, so a stopped run's partial files are never
-    read and nothing earlier is deleted; readers take the folder of a run
-    that finished (Spark's commit protocol writes ``_SUCCESS`` last).
+    read and nothing earlier is deleted.
     """
     spark = df.sparkSession
     out = run_dir(spark, name)
@@ -96,3 +86,28 @@ def write_run_table(df, name: str, fmt: str = "parquet", **options):
         w = w.option(k, v)
     w.save(out)
     return out
+
+
+def publish(spark: SparkSession, written: str, name: str, source: str) -> str:
+    """Moves the finished folder ``written`` to the fixed place of job ``name`` over the
+    input ``source``, and returns that place.
+
+    The place holds one run's output at any time: a rerun replaces it, and a run that
+    stops early never reaches it. An earlier output is moved to a folder named after
+    this run beside it; removing old ones is left to the owner of the shared folder.
+    """
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    home = f"{job_dir(spark, name)}/{path_token(source)}"
+    place, earlier = fs.Path(f"{home}/current"), fs.Path(f"{home}/before-{written.rsplit('/', 1)[1]}")
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(place.getParent())
+    if files.exists(place):
+        files.rename(place, earlier)
+    if not files.rename(fs.Path(written), place):
+        raise OSError(f"{written} could not be moved to {place}")
+    return place.toString()
+
+
+def write_output(df, name: str, source: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as the output of job ``name`` over ``source``; see :func:`publish`."""
+    return publish(df.sparkSession, write_run_table(df, name, fmt, **options), name, source)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelprep.session import write_run_table
+from panelprep.session import write_output
 
 # Outer white space stays and quotes are doubled, as other CSV readers expect.
 _TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_csv(df: DataFrame, name: str) -> str:
-    """Write ``df`` to a fresh run folder; null is an empty field, empty text ``""``."""
-    return write_run_table(df, name, "csv", **_TEXT, nullValue="", emptyValue='""')
+def write_csv(df: DataFrame, name: str, source: str) -> str:
+    """Write ``df`` as the output of job ``name`` over the input ``source``, replacing an
+    earlier one; null is an empty field, empty text ``""``."""
+    return write_output(df, name, source, "csv", **_TEXT, nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

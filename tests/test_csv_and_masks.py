@@ -1,14 +1,16 @@
 """CSV round trips and cell masks on small made-up rows."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from panelprep.operators.masks import mask_cells
 from panelprep.plans.cleaning import changed_cells
+from panelprep.plans.modeling import write_predictions
 from panelprep.schema import PANEL_SCHEMA
-from panelprep.session import latest_run, run_dir, write_run_table
+from panelprep.session import run_dir, write_output
 from panelprep.sources.csv_files import read_csv, write_csv
 from panelprep.sources.csv_lines import field_count, scan_csv
 
@@ -16,7 +18,7 @@ from panelprep.sources.csv_lines import field_count, scan_csv
 def test_csv_gives_back_every_text(spark):
     rows = [(1, " x "), (2, ""), (3, None), (4, 'say "a", b'), (5, "back\\slash"), (6, "\ttab"), (7, '"')]
     df = spark.createDataFrame(rows, "id int, x string")
-    back = read_csv(spark, write_csv(df, "csv_round_trip"), df.schema)
+    back = read_csv(spark, write_csv(df, "csv_round_trip", "made up"), df.schema)
     assert sorted(map(tuple, back.collect())) == rows
 
 
@@ -44,15 +46,29 @@ def test_scan_csv_follows_each_file_header(spark, tmp_path):
         ("two.csv", 3, "y", "7", None), ("two.csv", None, None, "6", None), ("two.csv", None, "ID", "Age", None)], key=str)
 
 
-def test_latest_run_passes_over_partial_output(spark):
-    df = spark.range(3)
-    assert latest_run(spark, "rerun_test") is None
-    write_run_table(df, "rerun_test")
-    done = write_run_table(df.limit(2), "rerun_test")
-    df.write.parquet(partial := run_dir(spark, "rerun_test"))
+def test_a_rerun_replaces_the_output(spark):
+    source = f"/made/up/{uuid.uuid4().hex}"
+    place = write_output(spark.range(3), "rerun_test", source)
+    spark.range(9).write.parquet(partial := run_dir(spark, "rerun_test"))
     os.remove(f"{partial.removeprefix('file:')}/_SUCCESS")  # as if the writer had been stopped
-    assert spark.read.parquet(latest_run(spark, "rerun_test")).count() == 2
-    assert latest_run(spark, "rerun_test").endswith(done.rsplit("/", 1)[1])
+    assert spark.read.parquet(place).count() == 3
+    assert write_output(spark.range(5), "rerun_test", source + "/") == place
+    assert sorted(r.id for r in spark.read.parquet(place).collect()) == [0, 1, 2, 3, 4]
+    other = write_output(spark.range(1), "rerun_test", source + "/other")
+    assert other != place and spark.read.parquet(place).count() == 5
+
+
+def test_predictions_of_two_inputs_stay_apart(spark, tmp_path):
+    rows = [{"row_id": i, "ID": f"a{i}", "Customer_ID": "c", "Month": "May", "Credit_Mix": mix, "Credit_Score": "Good"}
+            for i, mix in enumerate(["Good", "Bad", "Standard", "_", None] * 4)]
+    for name, part in (("one", rows), ("two", rows[:5])):
+        spark.createDataFrame([{**dict.fromkeys(PANEL_SCHEMA.names), **r} for r in part], PANEL_SCHEMA).write.parquet(f"{tmp_path}/{name}/credit_months.parquet")
+    labels = {"Good": "Good", "Bad": "Poor", "Standard": "Standard"}
+    for _ in range(2):
+        got = {name: write_predictions(spark, f"{tmp_path}/{name}") for name in ("one", "two")}
+        assert {name: df.count() for name, df in got.items()} == {"one": 4, "two": 1}
+        for r in got["one"].collect():
+            assert r.Prediction == labels.get(rows[int(r.ID[1:])]["Credit_Mix"], "Good")
 
 
 def test_changed_cells(spark):
