@@ -33,7 +33,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 MULTI_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 MAX_STATES = 250_000  # the transducer starts anew beyond this; results don't depend on it
-MAX_CHUNKS = 600_000  # same for the table of strings already encoded
+MAX_CHUNKS = 300_000  # same for the table of strings already encoded
 LONGEST_KEPT = 48     # longer strings rarely come again
 CLOSED = b""          # marks places in a state where no later token can start
 
@@ -192,7 +192,12 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.chunks = _Chunks(MergeTransducer(ranks))
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        # All tokens in one row of bytes, with the start and length of each.
+        known = sorted((rank, token) for token, rank in ranks.items())
+        self.bytes = np.frombuffer(b"".join(token for _, token in known), np.uint8)
+        self.lengths = np.zeros(known[-1][0] + 1 if known else 0, np.int64)
+        self.lengths[[rank for rank, _ in known]] = [len(token) for _, token in known]
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -203,12 +208,20 @@ class Codec:
             chunks = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         return b"".join(map(self.chunks.__getitem__, chunks))
 
+    def token_bytes(self, ids: np.ndarray) -> bytes:
+        """The bytes of all tokens, copied at once."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        at = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        at += np.arange(len(at))
+        return self.bytes[at].tobytes()
+
     def decode_stream(self, blocks: Iterable[bytes]) -> Iterator[str]:
         """Text of packed ids that arrive in blocks. Tokens may end inside a
         character; the UTF-8 state is carried until the rest has come."""
         utf8 = codecs.getincrementaldecoder("utf-8")(errors="replace")
         for block in blocks:
-            yield utf8.decode(b"".join(map(self.tokens.__getitem__, np.frombuffer(block, "<u4").tolist())))
+            yield utf8.decode(self.token_bytes(np.frombuffer(block, "<u4")))
         yield utf8.decode(b"", final=True)
 
     def decode(self, ids: bytes, block: int = 1 << 16) -> str:
@@ -245,11 +258,25 @@ def decode_ids(df: DataFrame, ranks_path: str | None = None, ids: str = "token_i
     return df.withColumn(text, decoded(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with the packed ``token_ids`` of its texts and what they decode to,
+    ``decoded``, in one pass. Two column functions in a row would encode twice."""
+    path = ranks_file(ranks_path)
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(codec(path).encode)
+        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(codec(path).decode)})
+
+    return docs.withColumn("_both", both(F.col(text))).withColumns(
+        {"token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded")}).drop("_both")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encodes and decodes every document: its number of tokens, and digests of
     the packed ids and of the decoded text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode_ids(encode_texts(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

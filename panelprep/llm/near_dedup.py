@@ -107,6 +107,7 @@ def sketch(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
                 n_shingles=sets.map(len),
                 node=sets.map(lambda s: xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63)),
                 bands=sets.map(lambda s: bands(s, n) if len(s) else None))
+        _hashes.clear()  # the worker lives on
 
     return docs.select("doc_id", *text_key(), "text").mapInPandas(
         rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {KEY[0]} long, {KEY[1]} int, n_shingles long, node long, bands array<long>")
@@ -117,6 +118,7 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "shingles": batch["text"].map(lambda t: shingles(t).view(np.int64))})
+        _hashes.clear()
 
     return docs.select(*text_key(), "text").join(nodes, KEY).select("node", "text").mapInPandas(rows, "node long, shingles array<long>")
 

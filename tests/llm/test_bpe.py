@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from panelprep.llm.bpe import PIECES, codec, decode_ids, encode_texts, ranks_file, read_ranks
+from panelprep.llm.bpe import PIECES, codec, decode_ids, encode_and_decode, encode_texts, ranks_file, read_ranks
 from tests.llm.tables import ODD_TEXTS, documents, sentence
 
 
@@ -42,4 +42,6 @@ def test_columns_round_trip(spark):
     rows = decode_ids(encode_texts(docs)).orderBy("doc_id").collect()
     assert [r.decoded for r in rows] == [t or "" for t in ODD_TEXTS]
     assert [r.text for r in rows] == ODD_TEXTS
+    both = encode_and_decode(docs).orderBy("doc_id").collect()
+    assert [(r.token_ids, r.decoded) for r in both] == [(r.token_ids, r.decoded) for r in rows]
     assert encode_texts(docs.limit(0)).count() == 0
