@@ -36,7 +36,7 @@ LEAST_CONTEXT = 50    # occurrences of a context
 LEAST_GAIN = 3.0      # what a context must gain over the shorter one, in natural logarithms
 WEIGHTS = np.array([0.15, 0.3, 0.5, 0.7, 0.85])  # weights of the shorter context to choose from
 ADDED = 0.1           # added to each word's count
-BLOCK = 500_000       # tokens in a block; a longer text is a block by itself
+BLOCK = 1_000_000     # tokens in a block; a longer text is a block by itself
 BUCKET = 2_000_000    # tokens for which there is one bucket
 SPREAD = 1_000_000    # contexts that may be spread over buckets: each has a greater share than one in so many
 LEAST_SPREAD = 200_000  # occurrences below which none is
@@ -103,13 +103,15 @@ def pack_blocks(docs: DataFrame, size: int = BLOCK) -> DataFrame:
         pack, _BLOCKS)
 
 
-def _by_block(rows: DataFrame) -> DataFrame:
+def _by_block(rows: DataFrame, shuffled: bool = True) -> DataFrame:
     """``rows`` written in partitions of blocks. What is known of a block is joined time
-    and again, but shuffled only here."""
+    and again, but shuffled only here. Blocks themselves aren't shuffled at all: each is
+    one row of a few megabytes and may as well be a file of its own."""
     spark = rows.sparkSession
     parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"suffix_tree_{uuid.uuid4().hex}"
-    (rows.repartition(parts, "block").write.bucketBy(parts, "block").option("path", run_dir(spark, "suffix_tree"))
-     .option("compression", "zstd").saveAsTable(name))
+    if shuffled:
+        rows = rows.repartition(parts, "block")
+    (rows.write.bucketBy(parts, "block").option("path", run_dir(spark, "suffix_tree")).option("compression", "zstd").saveAsTable(name))
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the name; the files stay
     return table
@@ -305,7 +307,7 @@ def score_texts(docs: DataFrame, held_out: Column, longest: int = LONGEST, block
     by single words, ``score`` by the tree. Null and empty texts consist of their end.
     Repeated rows are learned and scored as often as they occur. ``block``, ``bucket`` and
     ``least_spread`` only say how the work is cut up."""
-    blocks = _by_block(pack_blocks(docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), block))
+    blocks = _by_block(pack_blocks(docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), block), shuffled=False)
     size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     corpus = Corpus(buckets=1 + size // bucket)
 
