@@ -4,9 +4,10 @@ A benchmark item leaks where ten consecutive words of it, or all words of a shor
 item, occur in a text. For each such window the rarest of its words in the corpus
 are its anchors: one finds exact phrases, several find near matches too where some
 of them were changed. Only anchors need postings: each occurrence in the corpus is stored
-with its position and the words around it. Joining the postings with the items'
-anchors aligns text and item at the same word; what else agrees on either side
-gives exact phrases, and word sets that nearly agree give proximity matches.
+with its position and the numbers of the benchmark words around it. Joining the
+postings with the items' anchors aligns text and item at the same word; what else
+agrees on either side gives exact phrases, and word sets that nearly agree give
+proximity matches.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from panelprep.llm.joins import counted_small
 from panelprep.llm.words import KEY, count_words, listed, plain_words, text_key, word_filter
-from panelprep.session import cut_lineage
+from panelprep.session import cut_lineage, write_run_table
 
 WINDOW = 10
 NEAR = 8          # shared words around an anchor that make a proximity match; fewer for items shorter than a window
 ANCHORS = 3       # a proximity match lacks two words of a window at most
+MOST_ANCHORS = 50_000  # rows of about 250 bytes that may be broadcast; more are joined by a shuffle
 
 
 def _context(words: str, at: Column) -> list[Column]:
-    """Words before (nearest first) and after position ``at``, up to a window less one."""
+    """Word numbers before (nearest first) and after position ``at``, up to a window less one."""
     reach = WINDOW - 1
     first = F.greatest(at - reach, F.lit(0))
     return [F.reverse(F.slice(words, first + 1, at - first)).alias("before"), F.slice(words, at + 2, F.lit(reach)).alias("after")]
@@ -32,7 +35,7 @@ def _context(words: str, at: Column) -> list[Column]:
 
 def anchors(docs: DataFrame, items: DataFrame, n: int = ANCHORS) -> DataFrame:
     """The ``n`` rarest words of every window of the items: ``item_id``, ``word``, its
-    neighbours, and ``least``, the length a match must have."""
+    neighbours by number, and ``least``, the length a match must have."""
     items = (items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), plain_words("text").alias("_words"))
              .distinct().where(F.size("_words") > 0))
     vocabulary = items.select(F.explode("_words").alias("word")).distinct()
@@ -45,19 +48,21 @@ def anchors(docs: DataFrame, items: DataFrame, n: int = ANCHORS) -> DataFrame:
     ranked = ranked.withColumn("_ranked", by_rarity)
     rarest = F.array_distinct(F.flatten(F.transform(starts, lambda s: F.slice(F.sort_array(F.slice("_ranked", s, F.lit(WINDOW))), 1, n))))
     return (ranked.select("item_id", "_words", F.explode(rarest).alias("_a"))
-            .select("item_id", F.col("_a.word").alias("word"), *_context("_words", F.col("_a.at")),
+            .withColumn("_numbers", F.transform("_words", lambda w: F.xxhash64(w)))
+            .select("item_id", F.col("_a.word").alias("word"), *_context("_numbers", F.col("_a.at")),
                     F.least(F.size("_words"), F.lit(WINDOW)).alias("least")))
 
 
-def postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def postings(docs: DataFrame, wanted: DataFrame, items: DataFrame) -> DataFrame:
     """One row per text: its key, ``doc_id``, ``n_words`` and ``postings``, the places
-    of ``wanted`` words with their neighbours."""
-    slots = word_filter(wanted)
+    of ``wanted`` words with their neighbours. Words that no item has are all 0 there."""
+    slots, known = word_filter(wanted), word_filter(items.select(F.explode(plain_words("text")).alias("word")))
     docs = docs.select("doc_id", *text_key(), plain_words("text").alias("_words"))
     places = F.filter(F.transform("_words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda p: listed(slots, p.word))
-    docs = docs.withColumn("_places", places)
+    numbers = F.transform("_words", lambda w: F.when(listed(known, w), F.xxhash64(w)).otherwise(F.lit(0)))
+    docs = docs.withColumns({"_places": places, "_numbers": numbers})
     return docs.select("doc_id", *KEY, F.size("_words").cast("long").alias("n_words"), F.transform(
-        "_places", lambda p: F.struct(p.word.alias("word"), p["at"].alias("at"), *_context("_words", p["at"]))).alias("postings"))
+        "_places", lambda p: F.struct(p.word.alias("word"), p["at"].alias("at"), *_context("_numbers", p["at"]))).alias("postings"))
 
 
 def _agreeing(a: str, b: str) -> Column:
@@ -87,7 +92,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, n_anchors: int = ANCHORS) -> D
     those with proximity matches only. Null and empty texts have no words and no
     matches; a null item id counts as an empty one. With one anchor a window, all but
     ``near_ids`` is the same."""
-    index = cut_lineage(postings(docs, anchored := cut_lineage(anchors(docs, items, n_anchors))))
+    anchored = counted_small(anchors(docs, items, n_anchors), MOST_ANCHORS)
+    index = docs.sparkSession.read.parquet(write_run_table(postings(docs, anchored, items), "benchmark_postings"))
     matches = cut_lineage(find_matches(index, anchored).distinct())
     stretches = matches.where("exact").groupBy(*KEY, "first").agg(F.max("last").alias("last"))
     earlier = F.max("last").over(Window.partitionBy(*KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1))

@@ -10,12 +10,12 @@ from panelprep.session import cut_lineage
 MOST_BROADCAST = 200_000  # rows of a few numbers and names each
 
 
-def counted_small(table: DataFrame) -> DataFrame:
+def counted_small(table: DataFrame, most: int = MOST_BROADCAST) -> DataFrame:
     """``table``, written once and marked for broadcasting if it has at most
-    ``MOST_BROADCAST`` rows, so that rows with a frequent key stay where they are. A
+    ``most`` rows, so that rows with a frequent key stay where they are. A
     larger one joins by a shuffle, where adaptive execution splits frequent keys."""
     table = cut_lineage(table)
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
+    return F.broadcast(table) if table.count() <= most else table
 
 
 def as_text(name: str) -> Column:
