@@ -67,21 +67,21 @@ def postings(docs: DataFrame, wanted: DataFrame, items: DataFrame) -> DataFrame:
 
 def _agreeing(a: str, b: str) -> Column:
     """How many leading words two lists share."""
-    return F.size(F.filter(F.sequence(F.lit(1), F.lit(WINDOW - 1)), lambda n: (
-        (F.size(a) >= n) & (F.size(b) >= n) & (F.slice(a, F.lit(1), n) == F.slice(b, F.lit(1), n)))))
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)  # 0 if nowhere
+    return F.when(differs > 0, differs - 1).otherwise(F.size(a))
 
 
 def find_matches(index: DataFrame, anchored: DataFrame) -> DataFrame:
     """Matches of items in texts: key, ``item_id``, ``exact``, and the ``first`` and
     ``last`` word of the agreeing stretch."""
     places = index.select(*KEY, F.explode("postings").alias("_p")).select(*KEY, "_p.*")
-    item = anchored.withColumnsRenamed({"before": "_before", "after": "_after"})
-    around = lambda a, b: F.array_distinct(F.concat(*(F.slice(c, F.lit(1), F.col("least") - 1) for c in (a, b))))
+    around = F.concat(*(F.slice(c, F.lit(1), F.col("least") - 1) for c in ("before", "after")))
+    item = anchored.withColumn("_around", F.array_distinct(around)).withColumnsRenamed({"before": "_before", "after": "_after"})
     enough = F.floor(NEAR * F.col("least") / WINDOW)
     return (places.join(item, "word")
             .withColumns({"_left": _agreeing("before", "_before"), "_right": _agreeing("after", "_after")})
             .withColumn("exact", F.col("_left") + F.col("_right") + 1 >= F.col("least"))
-            .where(F.col("exact") | (F.size(F.array_intersect(around("before", "after"), around("_before", "_after"))) >= enough))
+            .where(F.col("exact") | (F.size(F.array_intersect(around, "_around")) >= enough))
             .select(*KEY, "item_id", "exact", (F.col("at") - F.col("_left")).alias("first"), (F.col("at") + F.col("_right")).alias("last")))
 
 
