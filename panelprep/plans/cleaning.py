@@ -230,6 +230,41 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_col.unionByName(whole)
 
 
+def profile_by_class(cleaned: DataFrame, raw: DataFrame, label: str = "Credit_Score") -> DataFrame:
+    """Nulls, distinct values and extremes of each column of ``cleaned`` by ``label``,
+    beside the nulls and distinct values of the column of the same name in ``raw``.
+
+    NaN is null; numbers count as equal up to six decimals; texts have no extremes.
+    Columns that ``raw`` lacks have no raw figures."""
+    def cells(df: DataFrame, stored: bool) -> DataFrame:
+        values = []
+        for c in (c for c in cleaned.columns if c != label and c in df.columns):
+            is_text = df.schema[c].dataType == T.StringType()
+            number = F.lit(None).cast("double") if is_text else nan_to_null(F.col(c).cast("double"))
+            values.append(F.struct(F.lit(c).alias("column_name"), (F.col(c) if is_text else F.lit(None).cast("string")).alias("text"),
+                                   number.alias("number")))
+        return df.select(label, F.lit(stored).alias("stored"), F.explode(F.array(*values)).alias("_c")).select(label, "stored", "_c.*")
+
+    # Equal values are merged before any are brought together, so large classes do no harm.
+    values = (cells(cleaned, False).unionByName(cells(raw, True))
+              .groupBy(label, "column_name", "stored", "text", F.round("number", 6).alias("rounded"))
+              .agg(F.count("*").alias("n"), F.min("number").alias("low"), F.max("number").alias("high")))
+    missing = F.col("text").isNull() & F.col("rounded").isNull()
+    of = lambda stored, value: F.sum(F.when(F.col("stored") == stored, value))
+    nulls, distinct = F.when(missing, F.col("n")).otherwise(0), F.when(missing, 0).otherwise(1)
+    fresh = ~F.col("stored")
+    return values.groupBy(label, "column_name").agg(
+        of(False, F.col("n")).alias("n_rows"), of(False, nulls).alias("n_null"), of(False, distinct).cast("long").alias("n_distinct"),
+        F.min(F.when(fresh, F.col("low"))).alias("min_value"), F.max(F.when(fresh, F.col("high"))).alias("max_value"),
+        of(True, nulls).alias("raw_null"), of(True, distinct).cast("long").alias("raw_distinct"))
+
+
+def clean_full_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the full clean changes, by column and credit class."""
+    panel = read_panel(spark, data_dir)
+    return profile_by_class(clean_full_frame(panel).drop("row_id"), panel)
+
+
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quick-cleaned panel as CSV with a header and read it back."""
     d = clean_quick_frame(read_panel(spark, data_dir))
