@@ -166,6 +166,20 @@ def running_position(df: DataFrame, key: list[str], order: list[str], name: str
     return _done(d.withColumns(new).drop("_off", "_all"), df)
 
 
+def running_sums(df: DataFrame, key: list[str], order: list[str], sums: dict[str, str], *,
+                 partitions: int | None = None) -> DataFrame:
+    """For each column in ``sums``, add its running sum within the entity in ``order``
+    (inclusive) under the given name. One pass serves all columns; they hold no nulls."""
+    d = in_pieces(df, key, order, partitions)
+    earlier = Window.partitionBy(*key).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = _border_sums(d, key, [F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]).select(
+        PIECE, *key, *[F.sum(f"_s{i}").over(earlier).alias(f"_off{i}") for i in range(len(sums))])
+    d = _with_carry(d, carry, key)
+    before = Window.partitionBy(PIECE, *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    new = {name: F.sum(c).over(before) + F.coalesce(f"_off{i}", F.lit(0)) for i, (c, name) in enumerate(sums.items())}
+    return _done(d.withColumns(new).drop(*[f"_off{i}" for i in range(len(sums))]), df)
+
+
 def weighted_quantiles(histogram: DataFrame, group: list[str], value: str, weight: str, probs: list[float]) -> DataFrame:
     """Exact quantiles of the values that ``histogram`` counts, one row per group.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelprep.functions.text import nan_to_null
-from panelprep.operators.ordered import global_position, running_position, weighted_quantiles
+from panelprep.operators.ordered import running_position, running_sums, weighted_quantiles
 from panelprep.session import cut_lineage
 
 COL = "column_name"
@@ -251,13 +251,20 @@ def pair_density(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
             .groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("n")))
 
 
-def average_ranks(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Distinct values of ``col`` with their average rank (ties share the mean
-    of their positions), computed from a value histogram and a distributed
-    running sum."""
-    h = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
-    h = global_position(h, [col], "_cum", weight="_w")
-    return h.select(col, (F.col("_cum") - F.col("_w") + (F.col("_w") + 1) / 2.0).alias(name))
+def average_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows ``column_name, value, ranks`` for the distinct non-null values of ``cols``.
+
+    ``ranks[i]`` is the average rank of the value (ties share the mean of their
+    positions) among the rows where the i-th column isn't null either. All columns and
+    all these row sets are counted along one sorted scan.
+    """
+    shared = [F.col(c).isNotNull().alias(f"_w{i}") for i, c in enumerate(cols)]
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias(COL), F.col(c).alias(VAL)) for c in cols])).alias("_kv")
+    counts = [F.count_if(f"_w{i}").alias(f"_w{i}") for i in range(len(cols))]
+    h = df.select(*shared, cells).select("_kv.*", *[f"_w{i}" for i in range(len(cols))]).where(F.col(VAL).isNotNull())
+    h = running_sums(cut_lineage(h.groupBy(COL, VAL).agg(*counts)), [COL], [VAL], {f"_w{i}": f"_upto{i}" for i in range(len(cols))})
+    ranks = [F.col(f"_upto{i}") - (F.col(f"_w{i}") - 1) / 2 for i in range(len(cols))]
+    return h.select(COL, VAL, F.array(*ranks).alias("ranks"))
 
 
 def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -265,38 +272,24 @@ def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
     Each pair uses the rows where both columns are non-null, ranked within
     those rows with average ranks for ties; rho is null for fewer than two
-    rows or a constant rank set. Pairs sharing a row set share rankings.
+    rows or a constant rank set.
     """
     from panelprep.functions.arith import safe_divide
-    spark = df.sparkSession
-    d = df.select(*[_clean(df, c).cast("double").alias(c) for c in cols])
-    # Every row set and rank table reads these columns again: compute them once.
-    d = cut_lineage(d)
-    nulls = d.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first().asDict()
-    nullable = {c for c in cols if nulls[c] > 0}
-    by_set: dict[frozenset, list[tuple[str, str]]] = {}
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            by_set.setdefault(frozenset({a, b} & nullable), []).append((a, b))
-    results = []
-    for rowset, pairs in by_set.items():
-        sub = d
-        for c in rowset:
-            sub = sub.where(F.col(c).isNotNull())
-        needed = sorted({c for p in pairs for c in p}, key=cols.index)
-        ranked = sub.select(*needed)
-        for c in needed:
-            # Per-value rank tables join back on the value; adaptive
-            # execution splits a value that dominates the column.
-            ranked = ranked.join(average_ranks(sub, c, f"_r_{c}"), c, "left")
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        for k, (a, b) in enumerate(pairs):
-            ra, rb = F.col(f"_r_{a}"), F.col(f"_r_{b}")
-            aggs.append(safe_divide(F.covar_samp(ra, rb), F.stddev_samp(ra) * F.stddev_samp(rb)).alias(f"_p{k}"))
-        r = ranked.agg(*aggs).first()
-        for k, (a, b) in enumerate(pairs):
-            rho = r[f"_p{k}"] if r["_n"] >= 2 else None
-            results.append((a, b, rho, int(r["_n"])))
-            if a != b:
-                results.append((b, a, rho, int(r["_n"])))
-    return spark.createDataFrame(results, "col_a string, col_b string, rho double, n bigint")
+    # Ranks and correlations both read the columns.
+    d = cut_lineage(df.select(*[_clean(df, c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]))
+    names = d.columns
+    ranks = cut_lineage(average_ranks(d, names))
+    for i, c in enumerate(names):
+        # Adaptive execution splits a value that dominates the column.
+        d = d.join(ranks.where(F.col(COL) == c).select(F.col(VAL).alias(c), F.col("ranks").alias(f"_r{i}")), c, "left")
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    aggs = []
+    for i, j in pairs:
+        both = F.col(f"_r{i}").isNotNull() & F.col(f"_r{j}").isNotNull()
+        a, b = F.when(both, F.col(f"_r{i}")[j]), F.when(both, F.col(f"_r{j}")[i])
+        rho = safe_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+        aggs.append(F.struct(F.when(F.count(a) >= 2, rho).alias("rho"), F.count(a).alias("n")).alias(f"_p{i}_{j}"))
+    one = d.agg(*aggs)
+    cells = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.col(f"_p{min(i, j)}_{max(i, j)}").alias("_p"))
+             for i in range(len(cols)) for j in range(len(cols))]
+    return one.select(F.explode(F.array(*cells)).alias("_c")).select("_c.col_a", "_c.col_b", "_c._p.rho", "_c._p.n")
