@@ -17,9 +17,11 @@ from panelprep.functions.text import map_values, nan_to_null
 from panelprep.operators import features as ft
 from panelprep.operators import metrics as mt
 from panelprep.operators import model as ml
+from panelprep.operators import trees
 from panelprep.operators.relational import head_rows
+from panelprep.operators.scorer import Scorer
 from panelprep.plans import common as cm
-from panelprep.plans.cleaning import clean_quick_frame, clean_starter_frame
+from panelprep.plans.cleaning import clean_full_frame, clean_quick_frame, clean_starter_frame
 from panelprep.schema import CLASSES, MIX_BASELINE
 from panelprep.session import cut_lineage, publish, run_dir
 from panelprep.sources.tables import read_panel
@@ -164,27 +166,19 @@ def usable_rows(df: DataFrame, required: list[str]) -> tuple[DataFrame, int, int
 
 
 def fit_and_score(data: DataFrame, numeric: list[str], categorical: list[str], hidden: list[int],
-                  max_iter: int, split_key: str = "ID", by: str | None = None) -> tuple[DataFrame, dict]:
+                  max_iter: int, split_key: str = "ID", by: str | None = None) -> tuple[DataFrame, int]:
     """Split, fit features on training rows, train, and score the test rows.
 
     Returns test rows with ``ID``, ``Credit_Score``, ``label_index``,
-    ``probability`` and ``Prediction``, and the fitted feature parameters.
+    ``probability`` and ``Prediction``, and the number of features.
     """
     if by:
         d = ft.split_entities(data, by, TEST_SHARE, SPLIT_SEED)
     else:
         d = ft.train_test_split(data, split_key, TEST_SHARE, SPLIT_SEED)
-    d = cut_lineage(d)
-    train = d.where(~F.col("is_test"))
-    scale = ft.fit_standard_scale(train, numeric) if numeric else {}
-    cats = ft.fit_categories(train, categorical)
-    feats = ft.feature_array(numeric, scale, categorical, cats)
-    d = ft.encode_label(d.withColumn("features", feats), "Credit_Score", CLASSES)
-    n_features = len(numeric) + sum(len(v) for v in cats.values())
-    model = ml.train_classifier(d.where(~F.col("is_test")), n_features, len(CLASSES), hidden, max_iter)
-    test = ml.predict_proba(model, d.where(F.col("is_test")))
-    test = test.withColumn("Prediction", ml.decode_labels("probability", CLASSES))
-    return test, {"scale": scale, "categories": cats, "n_features": n_features}
+    d = cut_lineage(ft.encode_label(d, "Credit_Score", CLASSES))
+    fitted = Scorer.fit(d.where(~F.col("is_test")), "Credit_Score", numeric, categorical, CLASSES, hidden, max_iter)
+    return fitted.predict(d.where("is_test")), fitted.n_features
 
 
 def evaluate(test: DataFrame) -> dict:
@@ -198,6 +192,11 @@ def evaluate(test: DataFrame) -> dict:
 def write_scores(spark: SparkSession, out: str, test: DataFrame, report: dict) -> None:
     """Predictions and the report of one run, below the folder ``out``."""
     test.select("ID", "Prediction").write.option("header", "true").csv(f"{out}/predictions")
+    write_report(spark, out, report)
+
+
+def write_report(spark: SparkSession, out: str, report: dict) -> None:
+    """One line of JSON in the folder ``report`` below ``out``."""
     spark.createDataFrame([(json.dumps(report, sort_keys=True, default=str),)], "report string") \
         .coalesce(1).write.text(f"{out}/report")
 
@@ -220,10 +219,10 @@ def score_app(panel: DataFrame, key: list[str] | None = None, order: list[str] |
         q = q.join(panel.select("ID", by).distinct(), "ID", "left")
     data, n, left_out = usable_rows(q, [*APP_NUMERIC, "Credit_Score"])
     preset = ml.PRESETS["app"]
-    test, params = fit_and_score(data, APP_NUMERIC, APP_CATEGORICAL, preset["hidden"], preset["max_iter"], by=by)
+    test, n_features = fit_and_score(data, APP_NUMERIC, APP_CATEGORICAL, preset["hidden"], preset["max_iter"], by=by)
     test = cut_lineage(test)
     report = {"distinct_rows": n, "left_out_for_nulls": left_out, **evaluate(test),
-              "n_features": params["n_features"]}
+              "n_features": n_features}
     return test, report
 
 
@@ -251,8 +250,32 @@ def train_score_starter(spark: SparkSession, data_dir: str) -> DataFrame:
     s = clean_starter_frame(read_panel(spark, data_dir))
     data, n, left_out = usable_rows(s, ["Occupation", "Credit_Mix", "Credit_Score"])
     preset = ml.PRESETS["starter"]
-    test, params = fit_and_score(data, [], APP_CATEGORICAL, preset["hidden"], preset["max_iter"])
+    test, n_features = fit_and_score(data, [], APP_CATEGORICAL, preset["hidden"], preset["max_iter"])
     test = cut_lineage(test)
     report = {"distinct_rows": n, "left_out_for_nulls": left_out, **evaluate(test),
-              "n_features": params["n_features"]}
+              "n_features": n_features}
     return _publish_scores(spark, "train_score_starter", data_dir, test, report)
+
+
+def score_trees(panel: DataFrame) -> tuple[DataFrame, dict]:
+    """Full clean, split by customer, a random forest; test rows and report. Copies of a
+    row count once, and rows that lack features are trained on and predicted as well."""
+    cleaned = clean_full_frame(panel).dropDuplicates(["row_id"])
+    d = cut_lineage(ft.split_entities(cut_lineage(cleaned), "Customer_ID", TEST_SHARE, SPLIT_SEED))
+    features = [c for c in cleaned.columns if c not in ("row_id", "Customer_ID", "Credit_Score")]
+    train, test = d.where(~F.col("is_test")), d.where("is_test")
+    model = trees.fit_forest(train, "Credit_Score", features, CLASSES)
+    scored = cut_lineage(trees.predict_forest(model, test, CLASSES).select("row_id", "Customer_ID", "Credit_Score", "Prediction"))
+    table = mt.confusion_matrix(scored, "Credit_Score", "Prediction").collect()  # labels x labels
+    report = {"n_features": len(features), **mt.macro_metrics(scored, "Credit_Score", "Prediction").first().asDict(),
+              "confusion": [r.asDict() for r in table]}
+    return scored, report
+
+
+def train_score_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest trained on the fully cleaned panel; predictions for customers it never saw."""
+    scored, report = score_trees(read_panel(spark, data_dir))
+    out = run_dir(spark, "train_score_trees")
+    scored.select("row_id", "Customer_ID", "Prediction").write.parquet(f"{out}/predictions")
+    write_report(spark, out, report)
+    return spark.read.parquet(f"{publish(spark, out, 'train_score_trees', data_dir)}/predictions")
