@@ -251,20 +251,23 @@ def pair_density(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
             .groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("n")))
 
 
-def average_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows ``column_name, value, ranks`` for the distinct non-null values of ``cols``.
+def centred_ranks(df: DataFrame, cols: list[str], partners: list[str]) -> DataFrame:
+    """Rows ``column_name, value, n, rank, size`` for the distinct non-null values of ``cols``.
 
-    ``ranks[i]`` is the average rank of the value (ties share the mean of their
-    positions) among the rows where the i-th column isn't null either. All columns and
-    all these row sets are counted along one sorted scan.
+    The three arrays have an entry for all rows with a value, then one for those of them
+    where each of ``partners`` isn't null either: how often the value occurs there, its
+    average rank (ties share the mean of their positions) less the mean rank, and the
+    number of rows. All columns and row sets are counted along one sorted scan.
     """
-    shared = [F.col(c).isNotNull().alias(f"_w{i}") for i, c in enumerate(cols)]
+    sets = range(len(partners) + 1)
+    there = [F.lit(True).alias("_w0"), *(F.col(c).isNotNull().alias(f"_w{i + 1}") for i, c in enumerate(partners))]
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias(COL), F.col(c).alias(VAL)) for c in cols])).alias("_kv")
-    counts = [F.count_if(f"_w{i}").alias(f"_w{i}") for i in range(len(cols))]
-    h = df.select(*shared, cells).select("_kv.*", *[f"_w{i}" for i in range(len(cols))]).where(F.col(VAL).isNotNull())
-    h = running_sums(cut_lineage(h.groupBy(COL, VAL).agg(*counts)), [COL], [VAL], {f"_w{i}": f"_upto{i}" for i in range(len(cols))})
-    ranks = [F.col(f"_upto{i}") - (F.col(f"_w{i}") - 1) / 2 for i in range(len(cols))]
-    return h.select(COL, VAL, F.array(*ranks).alias("ranks"))
+    h = df.select(*there, cells).select("_kv.*", *[f"_w{i}" for i in sets]).where(F.col(VAL).isNotNull())
+    h = cut_lineage(h.groupBy(COL, VAL).agg(*[F.count_if(f"_w{i}").alias(f"_w{i}") for i in sets]))
+    sizes = h.groupBy(COL).agg(F.array(*[F.sum(f"_w{i}") for i in sets]).alias("size"))  # one row a column
+    h = running_sums(h, [COL], [VAL], {f"_w{i}": f"_upto{i}" for i in sets}).join(F.broadcast(sizes), COL)
+    ranks = [F.col(f"_upto{i}") - (F.col(f"_w{i}") - 1) / 2 - (F.col("size")[i] + 1) / 2 for i in sets]
+    return h.select(COL, VAL, F.array(*[f"_w{i}" for i in sets]).alias("n"), F.array(*ranks).alias("rank"), "size")
 
 
 def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -274,22 +277,26 @@ def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     those rows with average ranks for ties; rho is null for fewer than two
     rows or a constant rank set.
     """
-    from panelprep.functions.arith import safe_divide
     # Ranks and correlations both read the columns.
     d = cut_lineage(df.select(*[_clean(df, c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)]))
     names = d.columns
-    ranks = cut_lineage(average_ranks(d, names))
+    nulls = d.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in names]).first()
+    partners = [c for c in names if nulls[c]]
+    # The row set of a pair, seen from the other column: all rows unless this one has nulls.
+    within = [partners.index(c) + 1 if c in partners else 0 for c in names]
+    ranks = cut_lineage(centred_ranks(d, names, partners))
+    squares = [F.sum(F.col("n")[i] * F.col("rank")[i] * F.col("rank")[i]) for i in range(len(partners) + 1)]
+    known = {r[COL]: r for r in ranks.groupBy(COL).agg(F.array(*squares).alias("squares"), F.first("size").alias("size")).collect()}
     for i, c in enumerate(names):
         # Adaptive execution splits a value that dominates the column.
-        d = d.join(ranks.where(F.col(COL) == c).select(F.col(VAL).alias(c), F.col("ranks").alias(f"_r{i}")), c, "left")
+        d = d.join(ranks.where(F.col(COL) == c).select(F.col(VAL).alias(c), F.col("rank").alias(f"_r{i}")), c, "left").drop(c)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs = []
+    products = d.agg(*[F.sum(F.col(f"_r{i}")[within[j]] * F.col(f"_r{j}")[within[i]]).alias(f"_p{i}_{j}") for i, j in pairs]).first()
+    rows = []
     for i, j in pairs:
-        both = F.col(f"_r{i}").isNotNull() & F.col(f"_r{j}").isNotNull()
-        a, b = F.when(both, F.col(f"_r{i}")[j]), F.when(both, F.col(f"_r{j}")[i])
-        rho = safe_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-        aggs.append(F.struct(F.when(F.count(a) >= 2, rho).alias("rho"), F.count(a).alias("n")).alias(f"_p{i}_{j}"))
-    one = d.agg(*aggs)
-    cells = [F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.col(f"_p{min(i, j)}_{max(i, j)}").alias("_p"))
-             for i in range(len(cols)) for j in range(len(cols))]
-    return one.select(F.explode(F.array(*cells)).alias("_c")).select("_c.col_a", "_c.col_b", "_c._p.rho", "_c._p.n")
+        a, b = known.get(names[i]), known.get(names[j])
+        n = a["size"][within[j]] if a and b else 0
+        spread = a["squares"][within[j]] * b["squares"][within[i]] if n else 0
+        rho = products[f"_p{i}_{j}"] / spread ** 0.5 if spread else None
+        rows += [(cols[x], cols[y], rho, n) for x, y in {(i, j), (j, i)}]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, rho double, n bigint")
