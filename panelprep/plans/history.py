@@ -24,9 +24,9 @@ def row_history(panel: DataFrame, resent: DataFrame) -> DataFrame:
     version before it adds nothing. Rows without an ID are versions of one row."""
     every = panel.select(*PANEL_COLUMNS, F.lit(None).cast("timestamp").alias(SENT)).unionByName(resent.select(*PANEL_COLUMNS, SENT))
     content = F.struct(*PANEL_COLUMNS)
-    versions = every.groupBy("ID", SENT).agg(F.max(content).alias("_row"))
+    # Rows are brought together by ID once; that serves the greatest version of each time and the order in time.
+    versions = every.repartition("ID").groupBy("ID", SENT).agg(F.max(content).alias("_row"))
     in_time = Window.partitionBy("ID").orderBy(F.asc_nulls_first(SENT))
-    # The same partitioning and order serve both steps, so rows are sorted once.
     changes = (versions.withColumn("_before", F.lag("_row").over(in_time))
                .where(F.col("_before").isNull() | (F.col("_row") != F.col("_before"))))
     return (changes.withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead(SENT).over(in_time)})
