@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from panelprep.session import job_dir, path_token
 from panelprep.sources.tables import PANEL, RESENT
 from panelprep.streaming import jobs
 from tests.conftest import as_rows
@@ -43,3 +44,13 @@ def test_resent_latest_matches_batch(spark, small_dir):
     expected = jobs.latest_per_id(resent, jobs.RESENT_COLUMNS).select(*got.columns)
     assert as_rows(got.collect()) == as_rows(expected.collect())
     assert got.count() == resent.select("ID").distinct().count()
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(work, f"{RESENT}.parquet")
+    for i, piece in enumerate(split_table(os.path.join(small_dir, f"{RESENT}.parquet"), folder, 4)):
+        pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
+    jobs.stream_resent_latest(spark, work)
+    table = f"{job_dir(spark, 'stream_resent_latest')}/{path_token(work)}/table"
+    assert spark.read.parquet(table).select("batch_id").distinct().count() == 1
