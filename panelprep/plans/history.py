@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from panelprep.plans import common as cm
 from panelprep.plans.cleaning import QUICK_COLUMNS, clean_quick_frame
 from panelprep.schema import PANEL_COLUMNS
-from panelprep.session import cut_lineage, write_output
+from panelprep.session import cut_lineage, write_output, write_run_table
 from panelprep.sources.tables import read_panel, read_resent
 
 SENT = "sent_at"
@@ -45,7 +45,8 @@ def before_and_after(panel: DataFrame, resent: DataFrame) -> DataFrame:
     every = (panel.select(*PANEL_COLUMNS, F.lit(None).cast("timestamp").alias(SENT), F.lit(False).alias("_late"))
              .unionByName(resent.select(*PANEL_COLUMNS, SENT, F.lit(True).alias("_late"))))
     content = F.struct(*PANEL_COLUMNS)
-    return every.groupBy("ID").agg(
+    # Each row moves once; sums made before the move would hold a panel row twice, as old and as new.
+    return every.repartition("ID").groupBy("ID").agg(
         F.max(F.when(~F.col("_late"), content)).alias("old"),
         F.max(F.struct("_late", SENT, content.alias("row"))).alias("_new")).select("old", F.col("_new.row").alias("new"))
 
@@ -72,7 +73,8 @@ def refresh_clean(cleaned: DataFrame, versions: DataFrame) -> DataFrame:
 
 def refresh_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick-cleaned panel after its late corrections, written as a table."""
-    versions = cut_lineage(before_and_after(read_panel(spark, data_dir), read_resent(spark, data_dir)))
+    # Written by column, most rows take little more room as old and new than once.
+    versions = spark.read.parquet(write_run_table(before_and_after(read_panel(spark, data_dir), read_resent(spark, data_dir)), "row_versions"))
     cleaned = cut_lineage(clean_rows(versions.where("old IS NOT NULL").select("old.*")))
     fresh = refresh_clean(cleaned, versions).select(*(name for name, _ in QUICK_COLUMNS))
     return spark.read.parquet(write_output(fresh, "refresh_clean_panel", data_dir))

@@ -51,3 +51,10 @@ def test_only_touched_customers_are_cleaned_anew(spark):
     rows = refresh_clean(marked, before_and_after(panel, moved)).collect()
     assert sorted((r.ID, r.Age, r.Monthly_Inhand_Salary) for r in rows if r.Age) == [("c", "kept", 3.0), ("d", "kept", 4.0)]
     assert sorted((r.ID, r.Customer_ID, r.Monthly_Inhand_Salary) for r in rows if not r.Age) == [("a", "B", 9.0), ("b", "B", 2.0)]
+
+
+def test_each_row_moves_once(spark, small_dir):
+    panel, resent = read_panel(spark, small_dir), read_resent(spark, small_dir)
+    for job in (row_history, before_and_after):
+        plan = job(panel, resent)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(ID") == 1 == plan.count("Exchange ")
