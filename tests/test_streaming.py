@@ -54,3 +54,13 @@ def test_small_files_share_a_batch(spark, small_dir):
     jobs.stream_resent_latest(spark, work)
     table = f"{job_dir(spark, 'stream_resent_latest')}/{path_token(work)}/table"
     assert spark.read.parquet(table).select("batch_id").distinct().count() == 1
+
+
+def test_month_quality_reads_small_files_together(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(work, f"{PANEL}.parquet")
+    for i, piece in enumerate(split_table(os.path.join(small_dir, f"{PANEL}.parquet"), folder, 4)):
+        pq.write_table(piece, os.path.join(folder, f"part-{i}.parquet"))
+    jobs.stream_month_quality(spark, work)
+    table = f"{job_dir(spark, 'stream_month_quality')}/{path_token(work)}/table"
+    assert spark.read.parquet(table).select("batch_id").distinct().count() == 1
