@@ -29,7 +29,7 @@ from panelprep.operators.relational import seeded_hash
 from panelprep.plans import common as cm
 from panelprep.plans.repairs import EMI_RESTORE_SCORE, INCOME_MAX_REL, mask_emi
 from panelprep.plans.transforms import LOAN_PAD, MIN_PAYMENT_CODES, _max_items
-from panelprep.session import cut_lineage, write_output
+from panelprep.session import cut_lineage, write_output, write_run_table
 from panelprep.sources.csv_files import read_csv, write_csv
 from panelprep.sources.tables import read_panel
 
@@ -254,8 +254,9 @@ def clean_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and repeated values per column of the fully
     cleaned panel, plus whole-row repeats, to show what cleaning left."""
-    # Two profiles read the cleaned rows: materialize them once.
-    d = cut_lineage(clean_full_frame(read_panel(spark, data_dir)).drop("row_id"))
+    # Two profiles read the cleaned rows: write them once, by column, which takes far
+    # less room than rows do.
+    d = spark.read.parquet(write_run_table(clean_full_frame(read_panel(spark, data_dir)).drop("row_id"), "cleaned_rows"))
     per_col = pf.column_repeats(d)
     rows = pf.duplicate_count(d)
     whole = rows.select(F.lit("<all columns>").alias("column_name"), F.lit(None).cast("bigint").alias("nulls"),
