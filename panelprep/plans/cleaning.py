@@ -122,7 +122,9 @@ def changed_cells(panel: DataFrame) -> DataFrame:
         text, number = (new, F.lit(None)) if c in LOGGED_TEXTS else (F.lit(None), new)
         cells.append(F.when(changed, F.struct(F.lit(c).alias("column_name"), old.alias("old_value"),
                                               text.cast("string").alias("new_text"), number.cast("double").alias("new_number"))))
-    return d.select("row_id", F.explode(F.array_compact(F.array(*cells))).alias("_c")).select("row_id", "_c.*").distinct()
+    found = d.select("row_id", F.explode(F.array_compact(F.array(*cells))).alias("_c")).select("row_id", "_c.*")
+    # Dealt first, cells aren't compared in the tasks that still hold the sorted rows.
+    return found.repartition("row_id").distinct()
 
 
 def cell_repair_log(spark: SparkSession, data_dir: str) -> DataFrame:

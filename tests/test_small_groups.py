@@ -4,7 +4,7 @@ import random
 
 from panelprep.operators import impute as im
 from panelprep.operators import small_groups as sg
-from panelprep.plans.cleaning import clean_full_frame, repair_full
+from panelprep.plans.cleaning import changed_cells, clean_full_frame, repair_full
 from panelprep.schema import PANEL_SCHEMA
 from tests.conftest import as_rows
 
@@ -39,6 +39,11 @@ def test_full_clean_moves_rows_once(spark):
     assert exchanges(clean_full_frame(made_up_panel(spark))) == 1
 
 
+def test_changed_cells_are_dealt_before_they_are_compared(spark):
+    plan = changed_cells(made_up_panel(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan[plan.rindex("HashAggregate", 0, plan.index("Generate")):plan.index("Generate")]
+
+
 def test_tied_modes(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 4.0), ("a", 6.0), ("a", 6.0), ("a", 4.0), ("a", None), ("b", None), ("c", 2.0), ("c", 9.0), ("c", 5.0), ("c", None)],
                                "k string, x double").selectExpr("k", "x", "x y", "CAST(x AS INT) z")
