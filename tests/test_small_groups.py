@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from panelprep.operators import impute as im
+from panelprep.operators import large_groups as lg
 from panelprep.operators import small_groups as sg
 from panelprep.plans.cleaning import changed_cells, clean_full_frame, repair_full
 from panelprep.schema import PANEL_SCHEMA
@@ -51,3 +54,20 @@ def test_tied_modes(spark):
     got, other = (as_rows(by.fill_from_modes(df, ["k"], rules).collect()) for by in (sg, im))
     assert got == other
     assert ("a", 5.0, 4.0, 5) in got and ("b", None, None, None) in got and ("c", 5.333333, 2.0, 5) in got
+
+
+def test_statistics_of_large_customers_move_no_rows(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0, None, "x"), ("a", 3.0, 2.0, 4.0, "x"), ("a", 8.0, 7.0, 4.0, None), ("b", 5.0, None, 1.0, "y")],
+                               "k string, s double, m double, f double, t string")
+    plan = lg.restore_emptied_groups(df.withColumn("o", F.col("m")), ["k"], "m", "o", "s")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    got, other = (as_rows(by.score_and_fill(df, ["k"], ["s"], {"s": 1.0}, ["m"], {"f": "min"}, "t").collect(), ["k", "s", "s_score", "m__med", "f", "t"])
+                  for by in (sg, lg))
+    assert got == other
+    assert ("a", 1.0, -1.0, 2.0, 4.0, "x") in got
+
+
+def test_full_clean_reads_each_row_in_few_passes(spark):
+    plan = repair_full(made_up_panel(spark))._jdf.queryExecution().executedPlan().toString()
+    # One line a step: three for statistics, three for incomes, two in the order of months.
+    assert sum("Window [" in line for line in plan.splitlines()) <= 8
